@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+
+Each statement reads the tables as views of the same names.
+"""
+
+REFERENCE_SQL: dict[str, str] = {}
