@@ -234,3 +234,63 @@ def derived_period_growth(regs: DataFrame) -> DataFrame:
             F.sum("__later_d").cast("bigint").alias("n_periods"),
         )
     )
+
+
+# --- reference SQL (DuckDB) for the pairing reports --------------------------------------------
+
+_DERIVED_ID_SQL = (
+    "substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || "
+    "substr(h, 17, 4) || '-' || substr(h, 21, 12)"
+)
+
+DERIVE_OPERATING_PERIODS_SQL = f"""
+SELECT register_uid, deregister_uid, {_DERIVED_ID_SQL} AS operating_period_id, vehicle_id, start, finish,
+       'create' AS event, start AS event_time, organization_id, correlation_id
+FROM (SELECT r.uid AS register_uid, d.uid AS deregister_uid, md5(r.uid || ':' || d.uid) AS h, r.vehicle_id,
+             r.event_time AS start, d.event_time AS finish, r.organization_id, r.correlation_id
+      FROM vehicle_registration r JOIN vehicle_registration d
+        ON r.vehicle_id = d.vehicle_id AND d.event_time > r.event_time
+      WHERE r.event = 'register' AND d.event = 'deregister')
+"""
+
+UNMATCHED_REGISTERS_SQL = """
+SELECT uid, vehicle_id, event_time, organization_id, correlation_id FROM vehicle_registration r
+WHERE event = 'register' AND NOT EXISTS (
+  SELECT 1 FROM vehicle_registration d WHERE d.event = 'deregister' AND d.vehicle_id = r.vehicle_id
+    AND d.event_time > r.event_time)
+"""
+
+ORPHAN_DEREGISTERS_SQL = """
+SELECT uid, vehicle_id, event_time, organization_id, correlation_id FROM vehicle_registration d
+WHERE event = 'deregister' AND NOT EXISTS (
+  SELECT 1 FROM vehicle_registration r WHERE r.event = 'register' AND r.vehicle_id = d.vehicle_id
+    AND r.event_time < d.event_time)
+"""
+
+CROSS_ORG_PERIODS_SQL = """
+SELECT r.uid AS register_uid, d.uid AS deregister_uid, r.vehicle_id, r.organization_id AS register_org,
+       d.organization_id AS deregister_org
+FROM vehicle_registration r JOIN vehicle_registration d
+  ON r.vehicle_id = d.vehicle_id AND d.event_time > r.event_time
+WHERE r.event = 'register' AND d.event = 'deregister' AND r.organization_id <> d.organization_id
+"""
+
+CROSS_BATCH_SHIFTS_SQL = """
+SELECT register_uid, deregister_uid, vehicle_id, start, finish, register_batch, deregister_batch FROM (
+  SELECT r.uid AS register_uid, d.uid AS deregister_uid, r.vehicle_id, r.event_time AS start, d.event_time AS finish,
+         r.correlation_id AS register_batch, d.correlation_id AS deregister_batch,
+         row_number() OVER (PARTITION BY r.uid ORDER BY d.event_time, d.uid) AS rn
+  FROM vehicle_registration r JOIN vehicle_registration d
+    ON r.vehicle_id = d.vehicle_id AND d.event_time > r.event_time
+  WHERE r.event = 'register' AND d.event = 'deregister')
+WHERE rn = 1 AND register_batch <> deregister_batch
+"""
+
+DERIVED_PERIOD_GROWTH_SQL = """
+WITH p AS (SELECT r.vehicle_id, r.correlation_id, count(d.uid) AS n
+           FROM vehicle_registration r LEFT JOIN vehicle_registration d
+             ON r.vehicle_id = d.vehicle_id AND d.event = 'deregister' AND d.event_time > r.event_time
+           WHERE r.event = 'register' GROUP BY r.uid, r.vehicle_id, r.correlation_id)
+SELECT vehicle_id, correlation_id, count(*) AS n_registers, max(n) AS n_later_deregisters, sum(n) AS n_periods
+FROM p GROUP BY 1, 2
+"""

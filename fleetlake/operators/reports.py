@@ -321,3 +321,83 @@ def metrics_drift(metrics: DataFrame, periods: DataFrame) -> DataFrame:
             "elapsed_differs",
         )
     )
+
+
+# --- reference SQL (DuckDB) stating what some reports return ------------------------------------
+
+TOP_VEHICLES_BY_UPDATES_SQL = """
+WITH c AS (SELECT vehicle_id, count(*) AS n_updates FROM vehicle_update GROUP BY vehicle_id)
+SELECT CAST(row_number() OVER (ORDER BY n_updates DESC, vehicle_id) AS INTEGER) AS rank, vehicle_id, n_updates,
+       n_updates / (SELECT count(*) FROM vehicle_update) AS share
+FROM c ORDER BY n_updates DESC, vehicle_id LIMIT 20
+"""
+
+ACTIVE_VEHICLES_HOURLY_SQL = """
+SELECT organization_id, date_trunc('hour', location_time) AS hour,
+       count(DISTINCT vehicle_id) AS n_vehicles, count(*) AS n_updates
+FROM vehicle_update GROUP BY 1, 2
+"""
+
+LATEST_VEHICLE_POSITION_SQL = """
+SELECT vehicle_id, uid, location_time, latitude, longitude, organization_id, correlation_id, n_updates
+FROM (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY location_time DESC, uid DESC) AS rn,
+             count(*) OVER (PARTITION BY vehicle_id) AS n_updates
+      FROM vehicle_update) WHERE rn = 1
+"""
+
+DUPLICATE_POSITION_EVENTS_SQL = """
+SELECT correlation_id, vehicle_id, location_time, latitude, longitude, count(*) AS n, list_sort(list(uid)) AS uids
+FROM vehicle_update GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 2
+"""
+
+INVALID_POSITIONS_SQL = """
+SELECT uid, vehicle_id, correlation_id, latitude, longitude, 'null_island' AS reason FROM vehicle_update
+  WHERE latitude = 0 AND longitude = 0
+UNION ALL
+SELECT uid, vehicle_id, correlation_id, latitude, longitude, 'lat_out_of_range' FROM vehicle_update WHERE abs(latitude) > 90
+UNION ALL
+SELECT uid, vehicle_id, correlation_id, latitude, longitude, 'lng_out_of_range' FROM vehicle_update WHERE abs(longitude) > 180
+"""
+
+LATE_POSITION_UPDATES_SQL = """
+SELECT uid, vehicle_id, correlation_id, location_time, event_time, lag_micros,
+       CASE WHEN lag_micros > 3600000000 THEN 'late' ELSE 'early' END AS kind,
+       CAST(location_time AS DATE) <> CAST(event_time AS DATE) AS crosses_day
+FROM (SELECT *, epoch_us(event_time) - epoch_us(location_time) AS lag_micros FROM vehicle_update)
+WHERE lag_micros > 3600000000 OR lag_micros < 0
+"""
+
+RUN_BATCHES_SQL = """
+SELECT run_id, md5(run_id) AS correlation_id,
+       coalesce(CASE WHEN json_valid(conf) AND json_type(conf) = 'OBJECT'
+                      AND json_type(conf, '$.target_date') = 'VARCHAR'
+                     THEN try_strptime(json_extract_string(conf, '$.target_date'), '%Y-%m-%d')::DATE END,
+                CAST(logical_date AS DATE)) AS target_date,
+       state
+FROM dag_runs
+"""
+
+DATES_LOADED_TWICE_SQL = """
+WITH rb AS (""" + RUN_BATCHES_SQL + """), ok AS (
+  SELECT rb.*, d.start_date, count(*) OVER (PARTITION BY target_date) AS n_runs
+  FROM rb JOIN dag_runs d USING (run_id) WHERE rb.state = 'success')
+SELECT target_date, correlation_id, run_id, start_date,
+       (SELECT count(*) FROM vehicle_update u WHERE u.correlation_id = ok.correlation_id) AS n_updates,
+       (SELECT count(*) FROM vehicle_registration r WHERE r.correlation_id = ok.correlation_id) AS n_registrations,
+       n_runs
+FROM ok WHERE n_runs >= 2
+"""
+
+BATCH_RECONCILIATION_SQL = """
+WITH rb AS (""" + RUN_BATCHES_SQL + """),
+b AS (SELECT correlation_id FROM vehicle_update UNION SELECT correlation_id FROM vehicle_registration
+      UNION SELECT correlation_id FROM operating_period UNION SELECT correlation_id FROM operating_period_metrics)
+SELECT b.correlation_id, rb.run_id, rb.target_date,
+  (SELECT count(*) FROM vehicle_update x WHERE x.correlation_id = b.correlation_id) AS n_updates,
+  (SELECT count(*) FROM vehicle_registration x WHERE x.correlation_id = b.correlation_id) AS n_registrations,
+  (SELECT count(*) FROM operating_period x WHERE x.correlation_id = b.correlation_id) AS n_fleet_periods,
+  (SELECT count(*) FROM operating_period_metrics x WHERE x.correlation_id = b.correlation_id) AS n_metrics,
+  (SELECT min(location_time) FROM vehicle_update x WHERE x.correlation_id = b.correlation_id) AS min_location_time,
+  (SELECT max(location_time) FROM vehicle_update x WHERE x.correlation_id = b.correlation_id) AS max_location_time
+FROM b LEFT JOIN rb USING (correlation_id)
+"""

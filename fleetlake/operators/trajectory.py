@@ -116,3 +116,13 @@ def vehicle_daily_distance(updates: DataFrame) -> DataFrame:
         F.min("location_time").alias("first_time"),
         F.max("location_time").alias("last_time"),
     )
+
+
+# Reference SQL (DuckDB) for the gap report.
+POSITION_GAPS_SQL = """
+SELECT vehicle_id, correlation_id, from_uid, uid AS to_uid, gap_start, location_time AS gap_end,
+       CAST(floor((epoch_us(location_time) - epoch_us(gap_start)) / 1000000) AS BIGINT) AS gap_seconds
+FROM (SELECT *, lag(uid) OVER w AS from_uid, lag(location_time) OVER w AS gap_start
+      FROM vehicle_update WINDOW w AS (PARTITION BY vehicle_id, correlation_id ORDER BY location_time, uid))
+WHERE epoch_us(location_time) - epoch_us(gap_start) > 600000000
+"""

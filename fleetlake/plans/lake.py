@@ -78,12 +78,15 @@ def merge_into_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str, da
     staged below the lake and then overwritten, partition by partition, so the
     lake is never read and written by the same job.
     """
-    if not dates:
+    if not dates or new_rows.isEmpty():
         return
     existing = _read_lake(spark, lake_path)
     day_filter = F.col("load_date").isin([F.to_date(F.lit(d)) for d in dates])
     if existing is not None:
-        merged = existing.where(day_filter).select(*LAKE_COLUMNS).unionByName(new_rows.select(*LAKE_COLUMNS))
+        kept = existing.where(day_filter).select(*LAKE_COLUMNS).join(
+            new_rows.select("file_key").distinct(), "file_key", "left_anti"
+        )
+        merged = kept.unionByName(new_rows.select(*LAKE_COLUMNS))
     else:
         merged = new_rows.select(*LAKE_COLUMNS)
     w = Window.partitionBy("load_date", "file_name")
@@ -183,9 +186,11 @@ def validate_and_promote_day(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{base}/verdicts")
     staged_rows = rows.persist()
-    merge_into_lake(spark, staged_rows, lake_path, [date])
+    if not staged_rows.isEmpty():
+        merge_into_lake(spark, staged_rows, lake_path, [date])
     judged.unpersist()
-    return read_lake_day(spark, lake_path, date).join(staged_rows.select("file_key"), "file_key", "left_semi")
+    day = read_lake_day(spark, lake_path, date).join(staged_rows.select("file_key"), "file_key", "left_semi")
+    return day.select(*LAKE_COLUMNS)
 
 
 def lake_name_collisions(objects: DataFrame) -> DataFrame:
