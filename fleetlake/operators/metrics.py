@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.calendar import calendar_age, elapsed_micros
 from fleetlake.functions.geodesy import fold_latitude, fold_longitude, with_geodesic_distance, with_sphere_distance
-from fleetlake.operators.periods import all_operating_periods, derive_operating_periods
+from fleetlake.operators.periods import all_operating_periods, derive_operating_periods, in_batches
 from fleetlake.functions.ids import pair_key
 from fleetlake.operators.trajectory import TRAJECTORY_KEY, with_hops
 
@@ -141,7 +141,7 @@ def period_metrics(
     still pair with deregisters of any batch).  ``operating_period`` is the
     period's id; ``period_key`` is the fleet id or ``register_uid:deregister_uid``.
     """
-    updates_in_scope = updates if batch is None else updates.where(F.col("correlation_id") == batch)
+    updates_in_scope = updates if batch is None else updates.where(in_batches(F.col("correlation_id"), batch))
     derived = derive_operating_periods(regs, batch)
     dist = period_distances(derived, updates_in_scope)
     every = all_operating_periods(periods, regs, batch)

@@ -31,6 +31,11 @@ ALL_PERIOD_COLUMNS = (
 )
 
 
+def in_batches(col, batch: str | list[str]):
+    """Predicate for one batch id or a list of them."""
+    return col.isin(list(batch)) if isinstance(batch, (list, tuple, set)) else col == batch
+
+
 def _registers(regs: DataFrame) -> DataFrame:
     return regs.where(F.col("event") == "register")
 
@@ -47,7 +52,7 @@ def registration_pairs(regs: DataFrame, batch: str | None = None) -> DataFrame:
     """
     r = _registers(regs)
     if batch is not None:
-        r = r.where(F.col("correlation_id") == batch)
+        r = r.where(in_batches(F.col("correlation_id"), batch))
     r = r.select(
         F.col("uid").alias("register_uid"),
         "vehicle_id",
@@ -119,7 +124,7 @@ def derived_in_layout(derived: DataFrame) -> DataFrame:
 
 def all_operating_periods(periods: DataFrame, regs: DataFrame, batch: str | None = None) -> DataFrame:
     """Fleet periods together with derived periods (a ``UNION ALL``)."""
-    fleet = periods if batch is None else periods.where(F.col("correlation_id") == batch)
+    fleet = periods if batch is None else periods.where(in_batches(F.col("correlation_id"), batch))
     return fleet_periods(fleet).unionByName(derived_in_layout(derive_operating_periods(regs, batch)))
 
 
