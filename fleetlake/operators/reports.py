@@ -20,17 +20,17 @@ def top_vehicles_by_updates(updates: DataFrame, k: int = 20) -> DataFrame:
 
     Counting is a partial-then-final aggregate.  The ranking keeps only the top
     ``k`` rows, which Spark plans as a per-partition top-k followed by one
-    merge of at most ``k`` rows per partition.
+    merge of at most ``k`` rows per partition; the total is a scalar subquery.
     """
     counts = updates.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("n_updates"))
-    total = updates.agg(F.count(F.lit(1)).alias("total"))
+    total = updates.agg(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.col("n_updates").desc(), F.col("vehicle_id").asc()).limit(k)
     w = Window.orderBy(F.col("n_updates").desc(), F.col("vehicle_id").asc())
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "vehicle_id",
         "n_updates",
-        (F.col("n_updates") / F.col("total")).alias("share"),
+        (F.col("n_updates") / total).alias("share"),
     )
 
 

@@ -301,3 +301,32 @@ def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         T.operating_periods(spark, folder),
         T.period_metrics_table(spark, folder),
     )
+
+
+# --- encounters and shift model ---------------------------------------------------------------
+
+def vehicle_encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.encounters import vehicle_encounter_groups as groups
+    from fleetlake.session import checkpoint_root
+
+    spark = _s(spark)
+    checkpoint_root(spark)
+    return groups(T.vehicle_updates(spark, folder))
+
+
+def shift_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.shifts import shift_duration_model as model
+
+    return model(T.registrations(_s(spark), folder))
+
+
+def depot_locations(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.stops import depot_locations as depots
+
+    return depots(T.vehicle_updates(_s(spark), folder))
+
+
+def trajectory_simplification(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.simplify import trajectory_simplification as simplify
+
+    return simplify(T.vehicle_updates(_s(spark), folder))

@@ -37,8 +37,17 @@ def period_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bucket_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Bucket objects (``file_key, body, size_bytes, last_modified``) held as a table."""
-    return read_table(spark, folder, "fleet_files")
+    """Bucket objects (``file_key, body, size_bytes, last_modified``) held as a table.
+
+    Splitting and validating bodies is CPU-bound and map-only; when the scan
+    yields fewer partitions than the cluster has cores (a table stored in a few
+    large row groups), rows are spread round-robin over the cores first.
+    """
+    df = read_table(spark, folder, "fleet_files")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def dag_runs(spark: SparkSession, folder: str) -> DataFrame:
