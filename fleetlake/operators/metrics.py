@@ -144,7 +144,7 @@ def period_metrics(
     updates_in_scope = updates if batch is None else updates.where(in_batches(F.col("correlation_id"), batch))
     derived = derive_operating_periods(regs, batch)
     dist = period_distances(derived, updates_in_scope)
-    every = all_operating_periods(periods, regs, batch)
+    every = all_operating_periods(periods, regs, batch, derived=derived)
     out = every.join(dist, "period_key", "left").select(
         "period_key",
         F.col("operating_period_id").alias("operating_period"),
@@ -222,7 +222,7 @@ def approx_period_distance_sphere(periods: DataFrame, regs: DataFrame, updates:
     """Per period: distance with spherical hops, for fast screening (within 0.6%)."""
     derived = derive_operating_periods(regs)
     dist = period_distances(derived, updates, distance="sphere")
-    every = all_operating_periods(periods, regs)
+    every = all_operating_periods(periods, regs, derived=derived)
     return every.join(dist, "period_key", "left").select(
         "period_key", F.col("distance_travelled").alias("approx_distance_m")
     )

@@ -122,10 +122,17 @@ def derived_in_layout(derived: DataFrame) -> DataFrame:
     )
 
 
-def all_operating_periods(periods: DataFrame, regs: DataFrame, batch: str | None = None) -> DataFrame:
-    """Fleet periods together with derived periods (a ``UNION ALL``)."""
+def all_operating_periods(
+    periods: DataFrame, regs: DataFrame, batch: str | None = None, derived: DataFrame | None = None
+) -> DataFrame:
+    """Fleet periods together with derived periods (a ``UNION ALL``).
+
+    ``derived`` passes periods already derived from ``regs``, so a plan that
+    also uses them elsewhere shares one pairing exchange.
+    """
     fleet = periods if batch is None else periods.where(in_batches(F.col("correlation_id"), batch))
-    return fleet_periods(fleet).unionByName(derived_in_layout(derive_operating_periods(regs, batch)))
+    derived = derive_operating_periods(regs, batch) if derived is None else derived
+    return fleet_periods(fleet).unionByName(derived_in_layout(derived))
 
 
 def unmatched_registers(regs: DataFrame) -> DataFrame:

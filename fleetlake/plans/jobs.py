@@ -330,3 +330,9 @@ def trajectory_simplification(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlake.operators.simplify import trajectory_simplification as simplify
 
     return simplify(T.vehicle_updates(_s(spark), folder))
+
+
+def gps_glitch_model(spark: SparkSession, folder: str) -> DataFrame:
+    from fleetlake.operators.glitches import gps_glitch_model as model
+
+    return model(T.vehicle_updates(_s(spark), folder))
