@@ -248,7 +248,7 @@ def derived_period_growth(regs: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) for the pairing reports --------------------------------------------
+# --- DuckDB SQL (DuckDB) for the pairing reports --------------------------------------------
 
 _DERIVED_ID_SQL = (
     "substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || "

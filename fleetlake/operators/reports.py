@@ -333,7 +333,7 @@ def metrics_drift(metrics: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) stating what some reports return ------------------------------------
+# --- DuckDB SQL (DuckDB) stating what some reports return ------------------------------------
 
 TOP_VEHICLES_BY_UPDATES_SQL = """
 WITH c AS (SELECT vehicle_id, count(*) AS n_updates FROM vehicle_update GROUP BY vehicle_id)

@@ -118,7 +118,7 @@ def vehicle_daily_distance(updates: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the gap report.
+# DuckDB SQL (DuckDB) for the gap report.
 POSITION_GAPS_SQL = """
 SELECT vehicle_id, correlation_id, from_uid, uid AS to_uid, gap_start, location_time AS gap_end,
        CAST(floor((epoch_us(location_time) - epoch_us(gap_start)) / 1000000) AS BIGINT) AS gap_seconds
