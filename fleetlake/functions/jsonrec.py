@@ -21,7 +21,7 @@ higher-order functions, so splitting needs no exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A string no bucket object carries; it closes every wrapped parse.
@@ -50,29 +50,34 @@ def is_json_object(v: Column) -> Column:
     return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
 
 
-def split_records(body: Column) -> Column:
-    """``struct<records: array<variant>, malformed: boolean>`` for an object body.
+def with_split_records(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add ``records`` (null when malformed) and ``malformed`` to each object row.
 
-    ``records`` is empty for a blank body and null for a malformed one.
+    The same rules as :func:`split_records`, evaluated in stages so each parse
+    runs once per object: the wrapped whole body first, the lines only when the
+    whole body is not one array, then the record array, then the object check.
     """
-    blank = F.coalesce(body, F.lit("")).rlike(f"^{_WS}*$")
-    whole = _wrapped_array(body)
-    whole_ok = _closed(whole)
-    whole_records = F.slice(whole, 1, F.size(whole) - 1)
-    trimmed = F.regexp_replace(body, f"^{_WS}+|{_WS}+$", "")
-    lines = F.split(trimmed, "\n")
-    parsed_lines = F.transform(lines, lambda line: _wrapped_array(line))
-    lines_ok = F.forall(parsed_lines, lambda a: _closed(a) & (F.size(a) == 2))
-    line_records = F.transform(parsed_lines, lambda a: F.element_at(a, 1))
-    records = (
-        F.when(blank, F.array().cast("array<variant>"))
-        .when(whole_ok, whole_records)
-        .when(lines_ok, line_records)
+    p = "__split_"
+    blank = F.coalesce(F.col(body), F.lit("")).rlike(f"^{_WS}*$")
+    staged = df.withColumns({p + "blank": blank, p + "whole": _wrapped_array(F.col(body))})
+    whole_ok = _closed(F.col(p + "whole"))
+    staged = staged.withColumn(p + "whole_ok", whole_ok)
+    trimmed = F.regexp_replace(F.col(body), f"^{_WS}+|{_WS}+$", "")
+    lines = F.when(
+        ~F.col(p + "blank") & ~F.col(p + "whole_ok"),
+        F.transform(F.split(trimmed, "\n"), lambda line: _wrapped_array(line)),
     )
-    malformed = records.isNull() | ~F.forall(
-        F.coalesce(records, F.array().cast("array<variant>")), is_json_object
+    staged = staged.withColumn(p + "lines", lines)
+    lines_ok = F.forall(F.col(p + "lines"), lambda a: _closed(a) & (F.size(a) == 2))
+    records = (
+        F.when(F.col(p + "blank"), F.array().cast("array<variant>"))
+        .when(F.col(p + "whole_ok"), F.slice(F.col(p + "whole"), 1, F.size(F.col(p + "whole")) - 1))
+        .when(lines_ok, F.transform(F.col(p + "lines"), lambda a: F.element_at(a, 1)))
     )
-    return F.struct(
-        F.when(~malformed, records).alias("records"),
-        malformed.alias("malformed"),
+    staged = staged.withColumn(p + "records", records)
+    malformed = F.col(p + "records").isNull() | ~F.forall(
+        F.coalesce(F.col(p + "records"), F.array().cast("array<variant>")), is_json_object
     )
+    staged = staged.withColumn("malformed", malformed)
+    out = staged.withColumn("records", F.when(~F.col("malformed"), F.col(p + "records")))
+    return out.drop(*[c for c in out.columns if c.startswith(p)])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.ids import batch_id
-from fleetlake.functions.jsonrec import split_records
+from fleetlake.functions.jsonrec import with_split_records
 from fleetlake.functions.jsonschema import EVENT_SCHEMAS, load_schema, validation_errors
 
 KINDS = ("vehicle_update", "vehicle_registration", "operating_period")
@@ -49,12 +49,12 @@ def split_objects(objects: DataFrame) -> DataFrame:
     Columns: ``file_key, record_pos, record, malformed`` plus any other object
     columns passed through.
     """
-    framed = objects.withColumn("__split", split_records(F.col("body")))
+    framed = with_split_records(objects)
     kept = [c for c in objects.columns if c != "body"]
     return framed.select(
         *kept,
-        F.col("__split.malformed").alias("malformed"),
-        F.posexplode_outer(F.col("__split.records")).alias("record_pos", "record"),
+        "malformed",
+        F.posexplode_outer(F.col("records")).alias("record_pos", "record"),
     )
 
 
