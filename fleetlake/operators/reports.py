@@ -411,3 +411,33 @@ SELECT b.correlation_id, rb.run_id, rb.target_date,
   (SELECT max(location_time) FROM vehicle_update x WHERE x.correlation_id = b.correlation_id) AS max_location_time
 FROM b LEFT JOIN rb USING (correlation_id)
 """
+
+STALE_METRICS_SQL = """
+WITH derived AS (
+  SELECT md5(r.uid || ':' || d.uid) AS h
+  FROM vehicle_registration r JOIN vehicle_registration d
+    ON r.vehicle_id = d.vehicle_id AND d.event_time > r.event_time
+  WHERE r.event = 'register' AND d.event = 'deregister'),
+ids AS (
+  SELECT operating_period_id AS id FROM operating_period
+  UNION ALL
+  SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+         || '-' || substr(h, 21, 12) FROM derived)
+SELECT operating_period, time_elapsed, distance_travelled, correlation_id
+FROM operating_period_metrics m WHERE NOT EXISTS (SELECT 1 FROM ids WHERE ids.id = m.operating_period)
+"""
+
+LATE_UPLOADS_SQL = """
+WITH rb AS (""" + RUN_BATCHES_SQL + """),
+runs AS (SELECT rb.target_date, rb.state, d.start_date FROM rb JOIN dag_runs d USING (run_id)),
+first AS (SELECT target_date, min(start_date) AS first_run_start,
+                 max(CASE WHEN state = 'success' THEN start_date END) AS last_ok
+          FROM runs GROUP BY target_date),
+objs AS (SELECT file_key, last_modified,
+                try_strptime(substr(regexp_extract(file_key, '([^/]*)$', 1), 1, 10), '%Y-%m-%d')::DATE AS load_date
+         FROM fleet_files)
+SELECT o.file_key, o.load_date, o.last_modified, f.first_run_start,
+       coalesce(f.last_ok > o.last_modified, false) AS later_run
+FROM objs o JOIN first f ON f.target_date = o.load_date
+WHERE o.load_date IS NOT NULL AND o.last_modified > f.first_run_start
+"""

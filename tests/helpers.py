@@ -16,6 +16,8 @@ def _norm_value(v):
         v = pd.Timestamp(v)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, pd.Timestamp):
