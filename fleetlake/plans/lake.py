@@ -51,15 +51,19 @@ def judge_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged, verdicts
 
 
-def lake_rows(objects: DataFrame, date: str | None = None) -> DataFrame:
-    """Records entering the lake: for ``date``, or for every date (all objects)."""
+def promotion(objects: DataFrame, date: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(lake rows, winning objects) for ``date`` or for every dated object.
+
+    Winners are the accepted objects with the greatest key per (date, base
+    name); an accepted object without records still wins its name.
+    """
     dated = dated_objects(objects, date)
     judged, verdicts = judge_objects(dated)
-    winners = verdicts.where("winner").select("file_key")
+    winners = verdicts.where("winner").select("load_date", "file_name", "file_key")
     recs = judged.where(~F.col("malformed") & F.col("record_pos").isNotNull()).join(
-        winners, "file_key", "left_semi"
+        winners.select("file_key"), "file_key", "left_semi"
     )
-    return recs.select(
+    rows = recs.select(
         "load_date",
         "file_name",
         F.concat_ws("/", F.date_format("load_date", "yyyy-MM-dd"), F.col("file_name")).alias("lake_key"),
@@ -68,44 +72,106 @@ def lake_rows(objects: DataFrame, date: str | None = None) -> DataFrame:
         F.to_json("record").alias("record"),
         "kind",
     )
+    return rows, winners
+
+
+def lake_rows(objects: DataFrame, date: str | None = None) -> DataFrame:
+    """Records entering the lake: for ``date``, or for every date (all objects)."""
+    return promotion(objects, date)[0]
+
+
+MANIFEST_SCHEMA = "load_date date, file_name string, file_key string"
+
+
+def _manifest_path(lake_path: str) -> str:
+    # A folder starting with '_' is skipped when the lake itself is read.
+    return f"{lake_path.rstrip('/')}/_manifest"
 
 
-def merge_into_lake(spark: SparkSession, new_rows: DataFrame, lake_path: str, dates: list[str]) -> None:
+def merge_into_lake(
+    spark: SparkSession, new_rows: DataFrame, lake_path: str, dates: list[str], new_winners: DataFrame | None = None
+) -> None:
     """Merge lake rows into the date partitions of ``lake_path``.
 
-    For each base name the greatest object key wins, whether it is already in
-    the lake or new; other objects of the date stay.  The merged partitions are
-    staged below the lake and then overwritten, partition by partition, so the
-    lake is never read and written by the same job.
+    For each (date, base name) the greatest accepted object key wins, whether it
+    is already in the lake or new, and whether or not it has records; a
+    manifest of winners beside the lake remembers winners without records.
+    Other objects of the date stay.  Merged partitions are staged and then
+    overwritten, so the lake is never read and written by the same job.
     """
-    if not dates or new_rows.isEmpty():
+    if new_winners is None:
+        new_winners = new_rows.select("load_date", "file_name", "file_key").distinct()
+    if not dates or new_winners.isEmpty():
         return
-    existing = _read_lake(spark, lake_path)
     day_filter = F.col("load_date").isin([F.to_date(F.lit(d)) for d in dates])
+    existing = _read_lake(spark, lake_path)
+    manifest_path = _manifest_path(lake_path)
+    candidates = new_winners.select("load_date", "file_name", "file_key")
+    merged = new_rows.select(*LAKE_COLUMNS)
     if existing is not None:
-        kept = existing.where(day_filter).select(*LAKE_COLUMNS).join(
-            new_rows.select("file_key").distinct(), "file_key", "left_anti"
+        old_rows = existing.where(day_filter).select(*LAKE_COLUMNS)
+        candidates = candidates.unionByName(old_rows.select("load_date", "file_name", "file_key").distinct())
+        merged = old_rows.join(new_rows.select("file_key").distinct(), "file_key", "left_anti").unionByName(merged)
+    if _path_exists(spark, manifest_path):
+        old_manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(day_filter)
+        candidates = candidates.unionByName(old_manifest)
+    best = candidates.groupBy("load_date", "file_name").agg(F.max("file_key").alias("file_key"))
+    merged = merged.join(best.select("file_key"), "file_key", "left_semi")
+    token = uuid.uuid4().hex
+    staging = f"{lake_path.rstrip('/')}/_staging/{token}"
+    merged.write.mode("overwrite").partitionBy("load_date").parquet(f"{staging}/rows")
+    best.write.mode("overwrite").partitionBy("load_date").parquet(f"{staging}/manifest")
+    staged_rows = spark.read.schema(", ".join(
+        ["load_date date", "file_name string", "lake_key string", "file_key string", "record_pos int", "record string", "kind string"]
+    )).parquet(f"{staging}/rows")
+    if not staged_rows.isEmpty():
+        (
+            staged_rows.select(*LAKE_COLUMNS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_date")
+            .parquet(lake_path)
         )
-        merged = kept.unionByName(new_rows.select(*LAKE_COLUMNS))
-    else:
-        merged = new_rows.select(*LAKE_COLUMNS)
-    w = Window.partitionBy("load_date", "file_name")
-    merged = merged.withColumn("__best", F.max("file_key").over(w)).where(
-        F.col("file_key") == F.col("__best")
-    ).drop("__best")
-    staging = f"{lake_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy("load_date").parquet(staging)
-    staged = spark.read.parquet(staging)
+    if existing is not None:
+        # Dates whose every surviving object has no records lose their old rows.
+        emptied = [d for d in dates if staged_rows.where(F.col("load_date") == F.to_date(F.lit(d))).isEmpty()]
+        for d in emptied:
+            if not existing.where(F.col("load_date") == F.to_date(F.lit(d))).isEmpty():
+                _clear_partition(spark, lake_path, d)
     (
-        staged.select(*LAKE_COLUMNS)
+        spark.read.schema(MANIFEST_SCHEMA).parquet(f"{staging}/manifest")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("load_date")
-        .parquet(lake_path)
+        .parquet(manifest_path)
     )
     _remove_path(spark, staging)
 
 
+def _clear_partition(spark: SparkSession, lake_path: str, date: str) -> None:
+    """Empty one date partition of the lake with a static partition overwrite.
+
+    The overwrite goes through a catalog table over the lake's location, so
+    Spark itself replaces the partition's files.
+    """
+    import hashlib
+
+    table = f"fleetlake_lake_{hashlib.md5(lake_path.encode()).hexdigest()[:12]}"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (file_name string, lake_key string, file_key string, "
+        f"record_pos int, record string, kind string, load_date date) USING parquet "
+        f"PARTITIONED BY (load_date) LOCATION '{lake_path}'"
+    )
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+    cols = ", ".join(c for c in LAKE_COLUMNS if c != "load_date")
+    view = f"__fleetlake_empty_{uuid.uuid4().hex}"
+    spark.createDataFrame(
+        [], "file_name string, lake_key string, file_key string, record_pos int, record string, kind string"
+    ).createOrReplaceTempView(view)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_date = DATE'{date}') SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
 def _read_lake(spark: SparkSession, lake_path: str) -> DataFrame | None:
     if not _path_exists(spark, lake_path):
         return None
@@ -186,8 +252,7 @@ def validate_and_promote_day(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{base}/verdicts")
     staged_rows = rows.persist()
-    if not staged_rows.isEmpty():
-        merge_into_lake(spark, staged_rows, lake_path, [date])
+    merge_into_lake(spark, staged_rows, lake_path, [date], verdicts.where("winner").select("load_date", "file_name", "file_key"))
     judged.unpersist()
     day = read_lake_day(spark, lake_path, date).join(staged_rows.select("file_key"), "file_key", "left_semi")
     return day.select(*LAKE_COLUMNS)

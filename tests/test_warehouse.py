@@ -122,3 +122,15 @@ def test_assign_row_ids_dense_in_load_order(spark):
     )
     got = sorted((r["lake_key"], r["record_pos"], r["uid"]) for r in W.assign_row_ids(rows, 10).collect())
     assert [g[2] for g in sorted(got, key=lambda g: (g[0], g[1]))] == [11, 12, 13, 14, 15]
+
+
+def test_empty_winner_arriving_later_removes_smaller_key(spark):
+    lake = tempfile.mkdtemp(prefix="lake-test-") + "/lake"
+    L.validate_and_promote_day(spark, _objects(spark, [("a/2019-06-01.json", _rec())]), lake, "2019-06-01")
+    assert L.read_lake_day(spark, lake, "2019-06-01").count() == 1
+    # An empty object with a greater key for the same name wins and leaves the name without rows.
+    L.validate_and_promote_day(spark, _objects(spark, [("b/2019-06-01.json", "")]), lake, "2019-06-01")
+    assert L.read_lake_day(spark, lake, "2019-06-01").count() == 0
+    # A smaller key arriving afterwards does not displace the empty winner.
+    L.validate_and_promote_day(spark, _objects(spark, [("0/2019-06-01.json", _rec())]), lake, "2019-06-01")
+    assert L.read_lake_day(spark, lake, "2019-06-01").count() == 0
