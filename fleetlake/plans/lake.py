@@ -251,10 +251,10 @@ def validate_and_promote_day(
         verdicts.select("load_date", "file_key", "file_name", "accepted", "reason", "n_records", "n_routed", "n_invalid", "winner").write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{base}/verdicts")
-    staged_rows = rows.persist()
-    merge_into_lake(spark, staged_rows, lake_path, [date], verdicts.where("winner").select("load_date", "file_name", "file_key"))
+    winners = verdicts.where("winner").select("load_date", "file_name", "file_key")
+    merge_into_lake(spark, rows, lake_path, [date], winners)
     judged.unpersist()
-    day = read_lake_day(spark, lake_path, date).join(staged_rows.select("file_key"), "file_key", "left_semi")
+    day = read_lake_day(spark, lake_path, date).join(rows.select("file_key"), "file_key", "left_semi")
     return day.select(*LAKE_COLUMNS)
 
 

@@ -241,10 +241,12 @@ def import_lake_to_warehouse(
             existing = existing.where(F.col("origin") == "event")
         offset = _uid_offset(existing, batch, n_new)
         rows = assign_row_ids(flat, offset)
-        staged = rows.persist()
         spec = {"origin": "event", "correlation_id": batch} if name == "operating_period" else {"correlation_id": batch}
-        wh.overwrite_partition(name, staged, spec)
-        appended.append(staged.withColumn("target", F.lit(name)))
+        wh.overwrite_partition(name, rows, spec)
+        written = wh.table(name).where(F.col("correlation_id") == batch)
+        if name == "operating_period":
+            written = written.where(F.col("origin") == "event")
+        appended.append(written.withColumn("target", F.lit(name)))
     loadable.unpersist()
     layout = [
         "target", "uid", "vehicle_id", "operating_period_id", "event", "latitude", "longitude",
@@ -288,9 +290,8 @@ def store_derived_periods(wh: Warehouse, batch: str) -> DataFrame:
     rows = derived.join(starts, "vehicle_id").withColumn(
         "uid", (F.lit(offset) + F.col("__start") + F.row_number().over(w)).cast("bigint")
     )
-    staged = rows.persist()
-    wh.overwrite_partition("operating_period", staged, {"origin": "derived", "correlation_id": batch})
-    return staged
+    wh.overwrite_partition("operating_period", rows, {"origin": "derived", "correlation_id": batch})
+    return wh.table("operating_period").where((F.col("origin") == "derived") & (F.col("correlation_id") == batch))
 
 
 # --- metrics merges ---------------------------------------------------------------------------
@@ -351,7 +352,7 @@ def merged_period_metrics(
     fleet = periods.where(F.col("vehicle_id").isNull()) if "origin" not in periods.columns else periods.where(
         F.col("origin") == "event"
     )
-    fresh = period_metrics(fleet, regs, updates, batch, with_match_counts=True).persist()
+    fresh = period_metrics(fleet, regs, updates, batch, with_match_counts=True)
     new = fresh.select("operating_period", "time_elapsed", "distance_travelled", "correlation_id")
     step1 = upsert_elapsed(metrics, new)
     step2 = upsert_distance(step1, fresh.where(F.col("n_matched") > 0).select(new.columns))
@@ -367,13 +368,17 @@ def merged_period_metrics(
 
 def refresh_period_metrics(wh: Warehouse, batch: str) -> DataFrame:
     """Merge batch ``batch``'s metrics into the metrics table and return the merged table."""
+    from fleetlake.session import checkpoint_root
+
+    checkpoint_root(wh.spark)
     merged = merged_period_metrics(
         wh.table("operating_period_metrics"),
         wh.table("operating_period"),
         wh.table("vehicle_registration"),
         wh.table("vehicle_update"),
         batch,
-    ).persist()
-    merged.count()
+    )
+    # Materialised in the checkpoint folder: the table it is computed from is overwritten next.
+    merged = merged.checkpoint()
     wh.replace_metrics(merged.drop("period_key"))
     return merged
