@@ -31,6 +31,7 @@ PRE_TOKEN = regex.compile(
 FREQUENT_SHARE = 1 / 50_000
 LONGEST_FREQUENT = 64
 _REMEMBERED = 200_000
+_NO_MERGE = (1 << 60, -1)
 
 
 class Vocabulary:
@@ -53,17 +54,28 @@ class Vocabulary:
         self.spelled = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one pre-token."""
+        """The ids of one pre-token: the pair merged earliest in training is merged first."""
         parts, merges = [self.ids[b] for b in word], self.merges
-        while len(parts) > 1:
-            known = [merges[p] for p in zip(parts, parts[1:]) if p in merges]
-            if not known:
-                break
-            _, new = best = min(known)
-            out, i, last = [], 0, len(parts) - 1
-            while i <= last:
-                if i < last and merges.get((parts[i], parts[i + 1])) == best:
-                    out.append(new)
+        if len(parts) > LONGEST_FREQUENT:
+            return self._merge_long(parts)
+        ranks = [merges.get(p, _NO_MERGE) for p in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) != _NO_MERGE:
+            i = ranks.index(best)
+            parts[i] = best[1]
+            del parts[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = merges.get((parts[i - 1], parts[i]), _NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = merges.get((parts[i], parts[i + 1]), _NO_MERGE)
+        return parts
+
+    def _merge_long(self, parts: list[int]) -> list[int]:
+        """The same for long pre-tokens: each pass merges all occurrences of the best pair."""
+        while known := [m for p in zip(parts, parts[1:]) if (m := self.merges.get(p))]:
+            best, out, i = min(known), [], 0
+            while i < len(parts):
+                if self.merges.get((parts[i], parts[i + 1] if i + 1 < len(parts) else -1)) == best:
+                    out.append(best[1])
                     i += 2
                 else:
                     out.append(parts[i])

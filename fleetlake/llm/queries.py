@@ -6,10 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.llm import bpe, decontaminate, language, pages, simhash, tokencount
+from fleetlake.llm import (
+    bpe,
+    decontaminate,
+    language,
+    lines,
+    pages,
+    quality,
+    simhash,
+    substrings,
+    tokencount,
+)
+from fleetlake.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_root(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -51,3 +63,19 @@ def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.main_texts(_table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents read like a language, and the measures behind the verdict."""
+    return quality.document_quality(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and what is left without it."""
+    return substrings.deduplicated_documents(_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat others."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return lines.deduplicate_lines(documents)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import NOT_SPACE, mix, pieces, schema_with, without, words
+from fleetlake.llm.text import NOT_SPACE, mix, pieces, ranges, schema_with, without, words
 from fleetlake.operators.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -58,14 +58,23 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
     data, digest = text.data.tobytes(), xxhash.xxh64_intdigest
     spans = zip(text.start[begins].tolist(), text.end[ends].tolist())
     hashes = np.fromiter((digest(data[a:b], _SEED) for a, b in spans), np.uint64, len(begins))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     count = last_first[rows] - text.first[:-1][rows] + 1
-    ones = np.add.reduceat(bits, np.cumsum(count) - count, axis=0, dtype=np.int64)
+    ones = _count_bits(hashes, np.cumsum(count) - count, count)
     packed = np.packbits(2 * ones > count[:, None], axis=1, bitorder="little")
     out[rows] = packed.view(np.uint64)[:, 0]
     return out
 
 
+def _count_bits(hashes: np.ndarray, start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """How often each of the 64 bits is set in each run of hashes. The counts of eight bits are
+    added as one number, which holds for 255 hashes; longer runs are added in parts."""
+    parts = -(-count // 255)
+    edges = np.repeat(start, parts) + 255 * ranges(np.zeros_like(parts), parts)
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    sums = np.add.reduceat(bits.view(np.uint64), edges, axis=0).view(np.uint8)
+    return np.add.reduceat(sums.astype(np.int64), np.cumsum(parts) - parts, axis=0)
+
+
 def near_components(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id``, the least ``doc_id`` reachable over links between fingerprints that
     differ in ``max_distance`` bits at most, in place of a column of that name.
