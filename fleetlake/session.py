@@ -28,12 +28,14 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset, as in
-    local runs and tests, a folder under the system temporary directory is
-    created and registered.
+    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset in a
+    local run, a folder under the system temporary directory is created and
+    registered; executors of a cluster could not share it, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fleetlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
