@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import tempfile
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import bytes_of, pieces, ranges, schema_with, without
+from fleetlake.llm.text import bytes_of, map_texts, pieces, ranges, schema_with, without
 
 #: How byte-level vocabularies split text before merging.
 PRE_TOKEN = regex.compile(
@@ -30,7 +32,7 @@ PRE_TOKEN = regex.compile(
 #: words as its inverse.
 FREQUENT_SHARE = 1 / 50_000
 LONGEST_FREQUENT = 64
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 _NO_MERGE = (1 << 60, -1)
 
 
@@ -177,7 +179,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.known: list[np.ndarray] = []
+        self.ids, self.ends = array("i"), array("q", [0])
 
     def split(self, text: str) -> list[str]:
         """Pre-tokens; special strings stand alone."""
@@ -193,31 +195,40 @@ class Encoder:
         if len(self.number) > _REMEMBERED:
             self._forget()
         split = [self.split(t or "") for t in texts]
-        self._learn([w for w in set().union(*split) if w not in self.number])
-        number = self.number
-        place = np.fromiter((number[w] for own in split for w in own), np.int64)
-        size = np.array([len(x) for x in self.known], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int32), *self.known])
-        count = size[place]
-        ids = flat[ranges((np.cumsum(size) - size)[place], count)]
+        self._learn(list(set().union(*split).difference(self.number)))
+        place = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
+        first = np.array(self.ends)
+        count = np.diff(first)[place]
+        ids = np.array(self.ids)[ranges(first[place], count)]
         ends = np.concatenate([[0], np.cumsum(count)])
         return ids, ends[np.cumsum([0, *map(len, split)])]
 
     def _learn(self, words: list[str]) -> None:
         lexicon, special = self.lexicon, self.vocabulary.special
-        for word, place in zip(words, lexicon.find(*bytes_of(pa.array(words, pa.string()))).tolist()):
+        places = lexicon.find(*bytes_of(pa.array(words, pa.string()))).tolist()
+        for word, place in zip(words, places):
             if word in special:
-                ids = [special[word]]
+                self.ids.append(special[word])
             elif place >= 0:
-                ids = lexicon.ids[lexicon.first[place] : lexicon.first[place + 1]]
+                self.ids.extend(lexicon.ids[lexicon.first[place] : lexicon.first[place + 1]].tolist())
             else:
-                ids = self.vocabulary.merge(word.encode())
-            self.number[word] = len(self.known)
-            self.known.append(np.array(ids, np.int32))
+                self.ids.extend(self.vocabulary.merge(word.encode()))
+            self.number[word] = len(self.number)
+            self.ends.append(len(self.ids))
+
+
+_in_use: list = []
+
+
+def _encoder(shared: tuple[Vocabulary, np.ndarray]) -> Encoder:
+    """The encoder of this Python worker, which runs many tasks with the same vocabulary."""
+    if not _in_use or _in_use[0] is not shared:
+        _in_use[:] = [shared, Encoder(*shared)]
+    return _in_use[1]
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
-    """Pre-tokens that make up at least ``FREQUENT_SHARE`` of all pre-tokens of the documents.
+    """Pre-tokens of the words that make up at least ``FREQUENT_SHARE`` of all words of the documents.
 
     Each task leaves out words below that share of its own text; a word that reaches the share in
     the whole corpus reaches it in some task too.
@@ -227,20 +238,20 @@ def frequent_words(docs: DataFrame) -> list[str]:
         seen: Counter[str] = Counter()
         for batch in pieces(batches, "text"):
             for text in batch["text"].to_pylist():
-                seen.update(PRE_TOKEN.findall(text or ""))
+                seen.update((text or "").split())
             if len(seen) > _REMEMBERED:
                 yield _counts(seen)
                 seen = Counter()
         yield _counts(seen)
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long, total long")
+    counts = map_texts(docs.select("text"), count, "word string, n long, total long")
     counts = counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     counts = counts.where(F.col("total").isNotNull() | (F.col("n") > 1)).persist()
     total = counts.agg(F.sum("total")).first()[0] or 0
     rows = counts.where(F.col("word").isNotNull() & (F.col("n") >= total * FREQUENT_SHARE))
-    out = [r["word"] for r in rows.select("word").collect()]
+    words = [r["word"] for r in rows.select("word").collect()]
     counts.unpersist()
-    return out
+    return sorted({part for word in words for part in PRE_TOKEN.findall(f" {word}")})
 
 
 def _counts(seen: Counter[str]) -> pa.RecordBatch:
@@ -271,13 +282,13 @@ def encode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, cells))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder = _encoder(shared.value)
         for batch in pieces(batches, "text"):
             ids, offsets = encoder.encode(batch["text"].to_pylist())
             column = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "ids"])
 
-    return docs.mapInArrow(encode, schema_with(docs, "ids array<int>"))
+    return map_texts(docs, encode, schema_with(docs, "ids array<int>"))
 
 
 def decode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -305,7 +316,7 @@ def decode_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"]
             )
 
-    return docs.mapInArrow(decode, schema_with(docs, "decoded string"))
+    return map_texts(docs, decode, schema_with(docs, "decoded string"))
 
 
 def encoded_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:

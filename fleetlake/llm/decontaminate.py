@@ -20,6 +20,7 @@ from fleetlake.llm.text import (
     ALPHANUMERIC,
     Words,
     equal_spans,
+    map_texts,
     pieces,
     ranges,
     schema_with,
@@ -156,7 +157,7 @@ def _search(docs: DataFrame, items: list, spark: SparkSession) -> DataFrame:
             yield _mark(batch, ids, tables)
 
     added = "n_words long, hit_words array<int>, hit_items array<string>"
-    return docs.mapInArrow(mark, schema_with(docs, added))
+    return map_texts(docs, mark, schema_with(docs, added))
 
 
 def _mark(batch: pa.RecordBatch, ids: list, tables: list[PatternTable]) -> pa.RecordBatch:

@@ -20,6 +20,7 @@ from fleetlake.llm.text import (
     Words,
     crc_part,
     eight_bytes,
+    map_texts,
     pieces,
     schema_with,
     without,
@@ -114,7 +115,7 @@ def learn_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
             )
 
     sample = labelled.where(drawn).select("lang", "text")
-    counts = sample.mapInArrow(count, "lang string, slot long, n long")
+    counts = map_texts(sample, count, "lang string, slot long, n long")
     table = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow().to_pydict()
     languages = sorted(set(table["lang"]))
     number = {x: i for i, x in enumerate(languages)}
@@ -195,7 +196,7 @@ def identify_languages(docs: DataFrame, model: Model, switch_cost: float = SWITC
 
     spans = "array<struct<start:int,end:int,lang:string>>"
     added = f"lang_pred string, lang_score double, lang_spans {spans}"
-    return docs.mapInArrow(label, schema_with(docs, added))
+    return map_texts(docs, label, schema_with(docs, added))
 
 
 def _label(batch: pa.RecordBatch, model: Model, cost: float) -> pa.RecordBatch:

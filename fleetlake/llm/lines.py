@@ -17,7 +17,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import bytes_of, eight_bytes, mix, pieces, ranges, schema_with, without
+from fleetlake.llm.text import (
+    bytes_of,
+    eight_bytes,
+    map_texts,
+    mix,
+    pieces,
+    ranges,
+    schema_with,
+    squeeze,
+    unsqueeze,
+    without,
+)
 from fleetlake.operators.components import connected_components
 
 #: Bytes of a character run.
@@ -69,18 +80,15 @@ def band_keys(column: pa.Array) -> np.ndarray:
 
 
 def _meetings(docs: DataFrame) -> DataFrame:
-    """Which lines (``line_id``) share which band key (``key``) with another line. The keys travel
-    as packed arrays, and of buckets that hold the same lines one is returned."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(64, size // _GROUP_BYTES)
+    """Which lines (``line_id``) meet in which bucket (``key``) because they share a band. Band keys
+    travel as packed arrays. A bucket is named after the lines in it, so that buckets of several
+    bands with the same lines are one."""
+    groups = _groups(docs)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            lines = pc.split_pattern(batch["text"], "\n").flatten()
-            lines = lines.filter(pc.greater_equal(pc.binary_length(lines), MIN_BYTES)).unique()
-            ids = [xxhash.xxh64_intdigest(x, _SEED) for x in lines.to_pylist()]
-            keys = band_keys(lines).ravel()
-            ids = np.repeat(np.array(ids, np.uint64), BANDS)
+            lines, ids = _distinct_lines(batch["text"])
+            keys, ids = band_keys(lines).ravel(), np.repeat(ids, BANDS)
             group = (keys % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
             group, packed = group[order], np.stack([keys[order], ids[order]], axis=1)
@@ -100,14 +108,13 @@ def _meetings(docs: DataFrame) -> DataFrame:
         first = np.flatnonzero(np.diff(rows[:, 0], prepend=~rows[:1, 0]))
         count = np.diff(first, append=len(rows))
         shared = np.flatnonzero(count > 1)
-        same = np.add.reduceat(mix(rows[:, 1]), first)[shared]
-        shared = shared[np.unique(same, return_index=True)[1]]
-        rows = rows[ranges(first[shared], count[shared])].view(np.int64)
-        return pa.table({"key": rows[:, 0], "line_id": rows[:, 1]})
+        bucket = np.repeat(np.add.reduceat(mix(rows[:, 1]), first)[shared], count[shared])
+        lines = rows[ranges(first[shared], count[shared]), 1]
+        return pa.table({"key": bucket.view(np.int64), "line_id": lines.view(np.int64)})
 
     texts = docs.where("text is not null").select("text")
-    packed = texts.mapInArrow(pack, "group long, keys binary")
-    return packed.groupBy("group").applyInArrow(meet, "key long, line_id long")
+    packed = map_texts(texts, pack, "group long, keys binary")
+    return packed.groupBy("group").applyInArrow(meet, "key long, line_id long").distinct()
 
 
 def similar_lines(docs: DataFrame) -> DataFrame:
@@ -118,11 +125,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     variants of one line cost one comparison each.
     """
     meetings = _meetings(docs).checkpoint()
-    lines = docs.select(F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.where(F.octet_length("line") >= MIN_BYTES)
-    lines = lines.select(F.xxhash64("line").alias("line_id"), "line")
-    wanted = meetings.select("line_id").distinct()
-    lines = lines.join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
+    lines = _texts(docs, meetings.select("line_id").distinct())
     buckets = meetings.join(lines, "line_id").repartition("key").sortWithinPartitions("key")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +140,64 @@ def similar_lines(docs: DataFrame) -> DataFrame:
             yield _pairs(links)
         yield _pairs(link_bucket(bucket))
 
-    return buckets.mapInArrow(compare, "a long, b long")
+    return map_texts(buckets, compare, "a long, b long")
+
+
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts (``line``) of the lines whose ``line_id`` is wanted. All lines travel as packed
+    strings, which take half the room of single rows."""
+    groups = _groups(docs)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", _GROUP_BYTES):
+            lines, ids = _distinct_lines(batch["text"])
+            group = ids.view(np.int64) % groups
+            order = np.argsort(group, kind="stable")
+            lines, group = lines.take(pa.array(order)), group[order]
+            edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)).tolist()
+            rows = [
+                squeeze(np.frombuffer("\n".join(lines[a:b].to_pylist()).encode(), np.uint8))
+                for a, b in zip(edges, edges[1:])
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[edges[:-1]], pa.int64()), pa.array(rows, pa.binary())],
+                ["group", "lines"],
+            )
+
+    def pick(ids: pa.Table, parts: pa.Table) -> pa.Table:
+        left, out = set(ids["line_id"].to_pylist()), {}
+        for part in parts["lines"] if left else ():
+            for line in unsqueeze([part.as_py()], np.uint8)[0].tobytes().split(b"\n"):
+                line_id = _signed(xxhash.xxh64_intdigest(line, _SEED))
+                if line_id in left:
+                    left.remove(line_id)
+                    out[line_id] = line.decode()
+        columns = [pa.array(list(out), pa.int64()), pa.array(list(out.values()), pa.string())]
+        return pa.table(columns, ["line_id", "line"])
+
+    packed = map_texts(
+        docs.where("text is not null").select("text"), pack, "group long, lines binary"
+    )
+    group = F.pmod("line_id", F.lit(groups)).alias("group")
+    wanted = wanted.select(group, "line_id").groupBy("group")
+    return wanted.cogroup(packed.groupBy("group")).applyInArrow(pick, "line_id long, line string")
+
+
+def _signed(number: int) -> int:
+    return number - (1 << 64) if number >> 63 else number
+
+
+def _groups(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(64, size // _GROUP_BYTES)
+
+
+def _distinct_lines(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lines long enough to be compared, and their ids."""
+    lines = pc.split_pattern(column, "\n").flatten()
+    lines = lines.filter(pc.greater_equal(pc.binary_length(lines), MIN_BYTES)).unique()
+    ids = [xxhash.xxh64_intdigest(x, _SEED) for x in lines.to_pylist()]
+    return lines, np.array(ids, np.uint64)
 
 
 def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -207,7 +267,7 @@ def deduplicate_lines(docs: DataFrame) -> DataFrame:
             columns |= {"n_lines": pa.array(n_lines), "n_removed_lines": pa.array(n_removed)}
             yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)
 
-    return joined.mapInArrow(cut, schema_with(docs, "n_lines long, n_removed_lines long"))
+    return map_texts(joined, cut, schema_with(docs, "n_lines long, n_removed_lines long"))
 
 
 def _cut(text: str | None, kept: list[int] | None, whole: bool) -> tuple[str | None, int, int]:

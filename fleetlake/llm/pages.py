@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import pieces
+from fleetlake.llm.text import map_texts, pieces
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea)\b.*?(?:</\1\s*>|$)"
@@ -137,7 +137,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
     kind = pages.schema["page_id"].dataType.simpleString()
     kind_url = pages.schema["url"].dataType.simpleString()
-    return ordered.mapInArrow(_extract, f"page_id {kind}, url {kind_url}, text string")
+    return map_texts(ordered, _extract, f"page_id {kind}, url {kind_url}, text string")
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

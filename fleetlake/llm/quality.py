@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import LOWER, bytes_of, pieces, schema_with, without
+from fleetlake.llm.text import LOWER, bytes_of, map_texts, pieces, schema_with, without
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -90,7 +90,7 @@ def learn_references(docs: DataFrame) -> References:
         yield _counts(words, classes)
 
     texts = docs.where("lang is not null and text is not null").select("lang", "text")
-    counts = texts.mapInArrow(count, "lang string, kind string, key binary, n long")
+    counts = map_texts(texts, count, "lang string, kind string, key binary, n long")
     counts = counts.groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).checkpoint()
     totals = counts.where("kind = 'words'").select("lang", F.col("n").alias("total"))
     corpus = totals.agg(F.sum("total")).first()[0] or 0
@@ -198,7 +198,7 @@ def judge_documents(docs: DataFrame, references: References) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
 
     added = ", ".join(f"{name} {kind}" for name, kind in _ADDED.items())
-    return docs.mapInArrow(judge, schema_with(docs, added))
+    return map_texts(docs, judge, schema_with(docs, added))
 
 
 def _judge(column: pa.Array, references: References) -> dict[str, np.ndarray]:

@@ -18,7 +18,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.text import NOT_SPACE, mix, pieces, ranges, schema_with, without, words
+from fleetlake.llm.text import (
+    NOT_SPACE,
+    map_texts,
+    mix,
+    pieces,
+    ranges,
+    schema_with,
+    without,
+    words,
+)
 from fleetlake.operators.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -42,7 +51,7 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
             names = [*batch.schema.names, "fingerprint"]
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names)
 
-    return docs.mapInArrow(mark, schema_with(docs, "fingerprint long"))
+    return map_texts(docs, mark, schema_with(docs, "fingerprint long"))
 
 
 def _fingerprints(column: pa.Array, shingle_words: int) -> np.ndarray:
@@ -93,7 +102,7 @@ def near_components(marked: DataFrame, max_distance: int = MAX_DISTANCE) -> Data
             a, b = link_buckets(key, fingerprint.view(np.uint64), max_distance)
             yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
 
-    found = connected_components(links.mapInArrow(link, "a long, b long"))
+    found = connected_components(map_texts(links, link, "a long, b long"))
     nodes = nodes.join(found, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )

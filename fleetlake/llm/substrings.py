@@ -20,11 +20,14 @@ from fleetlake.llm.text import (
     NOT_SPACE,
     Words,
     equal_spans,
+    map_texts,
     mix,
     pieces,
     ranges,
     schema_with,
     sequences,
+    squeeze,
+    unsqueeze,
     without,
     words,
 )
@@ -36,7 +39,6 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 4 << 20
 #: Text of one task that is compared before it travels.
 _MAP_BYTES = 8 << 20
-_CODEC = "zstd"
 
 
 def repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -57,7 +59,7 @@ def repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     def compare(parts: pa.Table) -> pa.Table:
         return _compare(parts, window_words)
 
-    packed = texts.mapInArrow(pack, "bucket long, texts binary, words binary, found binary")
+    packed = map_texts(texts, pack, "bucket long, texts binary, words binary, found binary")
     return packed.groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<int>")
 
 
@@ -94,32 +96,19 @@ def _pack(batch: pa.RecordBatch, length: int, buckets: int) -> pa.RecordBatch:
         row = text.row[begin[a:b]]
         runs = np.stack([doc[row], begin[a:b] - text.first[row], count[a:b]])
         rows["bucket"].append(int(bucket[a]))
-        rows["texts"].append(_squeeze(own))
-        rows["words"].append(_squeeze(runs))
+        rows["texts"].append(squeeze(own))
+        rows["words"].append(squeeze(runs))
         rows["found"].append(None)
     if len(marked):
         row = text.row[marked]
         rows["bucket"].append(int(mix(hashes[:1])[0] % np.uint64(buckets)))
         rows["texts"].append(None)
         rows["words"].append(None)
-        rows["found"].append(_squeeze(np.stack([doc[row], marked - text.first[row]])))
+        rows["found"].append(squeeze(np.stack([doc[row], marked - text.first[row]])))
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows.values(), kinds)], [*rows])
 
 
-def _squeeze(data: np.ndarray) -> bytes:
-    data = np.ascontiguousarray(data)
-    return data.nbytes.to_bytes(8, "little") + pa.compress(data.tobytes(), _CODEC, asbytes=True)
-
-
-def _unsqueeze(packed: Iterable[bytes | None], kind: type) -> list[np.ndarray]:
-    return [
-        np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), _CODEC), kind)
-        for x in packed
-        if x is not None
-    ]
-
-
 def _later_copies(
     text: Words, keys: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int
 ) -> np.ndarray:
@@ -148,11 +137,11 @@ def _later_copies(
 
 def _compare(parts: pa.Table, length: int) -> pa.Table:
     """Mark the later copies among the windows of one bucket."""
-    found = [x.reshape(2, -1) for x in _unsqueeze(parts["found"].to_pylist(), np.int64)]
-    runs = [x.reshape(3, -1) for x in _unsqueeze(parts["words"].to_pylist(), np.int64)]
+    found = [x.reshape(2, -1) for x in unsqueeze(parts["found"].to_pylist(), np.int64)]
+    runs = [x.reshape(3, -1) for x in unsqueeze(parts["words"].to_pylist(), np.int64)]
     if runs:
         doc, start, count = np.concatenate(runs, axis=1)
-        data = np.concatenate(_unsqueeze(parts["texts"].to_pylist(), np.uint8)).tobytes()
+        data = np.concatenate(unsqueeze(parts["texts"].to_pylist(), np.uint8)).tobytes()
         text = words(pa.array([data.decode()]), NOT_SPACE, False)
         edge = np.cumsum(count) - count
         at = ranges(edge, count - length + 1)
@@ -191,7 +180,7 @@ def remove_repeated(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFr
             yield pa.RecordBatch.from_arrays(columns, names)
 
     added = "n_words long, n_removed long, kept_text string"
-    return joined.mapInArrow(cut, schema_with(docs, added))
+    return map_texts(joined, cut, schema_with(docs, added))
 
 
 def _cut(column: pa.Array, starts: pa.Array, length: int) -> list[pa.Array]:

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
+#: Text that a task holds at a time.
+BATCH_BYTES = 8 << 20
 SPACE = 32
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -169,6 +171,20 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return _kept[0], _kept[1]
 
 
+def squeeze(data: np.ndarray) -> bytes:
+    """An array as a compressed string that knows its own size."""
+    data = np.ascontiguousarray(data)
+    return data.nbytes.to_bytes(8, "little") + pa.compress(data.tobytes(), "zstd", asbytes=True)
+
+
+def unsqueeze(packed: Iterable[bytes | None], kind: type) -> list[np.ndarray]:
+    return [
+        np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd"), kind)
+        for x in packed
+        if x is not None
+    ]
+
+
 def crc_part(column: str, parts: int):
     """The remainder that splits documents into parts for learning and testing: CRC-32 of the
     id's decimal text modulo ``parts``; a null id counts as empty text."""
@@ -184,3 +200,9 @@ def without(frame: DataFrame, *names: str) -> DataFrame:
 def schema_with(frame: DataFrame, added: str) -> T.StructType:
     """The schema of the frame and of the columns in ``added``, such as ``n long, name string``."""
     return T.StructType([*frame.schema.fields, *T.StructType.fromDDL(added).fields])
+
+
+def map_texts(frame: DataFrame, function, schema: T.StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches bounded by their bytes, since texts differ so much in length."""
+    frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return frame.mapInArrow(function, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlake.llm.text import pieces, schema_with, without
+from fleetlake.llm.text import map_texts, pieces, schema_with, without
 
 LIMIT_TOKENS = 2048
 _REMEMBERED = 500_000
@@ -59,6 +59,16 @@ class PieceCounter:
         return [sum(n * known[w] for w, n in seen.items()) + special for seen, special in found]
 
 
+_in_use: list = []
+
+
+def _counter(definition: str) -> PieceCounter:
+    """The counter of this Python worker, which runs many tasks with the same vocabulary."""
+    if not _in_use or _in_use[0] is not definition:
+        _in_use[:] = [definition, PieceCounter(definition)]
+    return _in_use[1]
+
+
 def _normalized(text: str) -> str:
     if text.isascii():
         return text.lower()
@@ -80,13 +90,13 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(shared.value)
+        counter = _counter(shared.value)
         for batch in pieces(batches, "text"):
             column = pa.array(counter.count(batch["text"].to_pylist()), pa.int64())
             names = [*batch.schema.names, "n_tokens"]
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names)
 
-    return docs.mapInArrow(count, schema_with(docs, "n_tokens long"))
+    return map_texts(docs, count, schema_with(docs, "n_tokens long"))
 
 
 def document_sizes(docs: DataFrame, vocabulary_path: str) -> DataFrame:
