@@ -22,6 +22,7 @@ from fleetlake.llm.text import (
     eight_bytes,
     map_texts,
     pieces,
+    ranges,
     schema_with,
     without,
     words,
@@ -146,11 +147,40 @@ def word_scores(text: Words, model: Model) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, cost: float) -> np.ndarray:
-    """The most probable language of each word if every change within a text costs ``cost``.
+    """The most probable language of each word if every change within a text costs ``cost``."""
+    totals = np.add.reduceat(np.append(scores, np.zeros((1, scores.shape[1])), 0), first[:-1])
+    best = np.where(np.diff(first) > 0, totals.argmax(1), 0)
+    mixed = _may_change(scores, first, best, cost)
+    label = np.repeat(best, np.diff(first)).astype(np.int16)
+    where = ranges(first[:-1][mixed], np.diff(first)[mixed])
+    if len(where):
+        edges = np.concatenate([[0], np.cumsum(np.diff(first)[mixed])])
+        label[where] = _search(scores[where], edges, cost)
+    return label
 
-    All texts advance together, one word at a time; the longest come first so that those still
-    running lie side by side.
-    """
+
+def _may_change(
+    scores: np.ndarray, first: np.ndarray, best: np.ndarray, cost: float
+) -> np.ndarray:
+    """Texts in which some span gains more than half of ``cost`` in another language than the best
+    one. In all others no changes can pay: there are at least half as many as spans."""
+    size = np.diff(first)
+    row = np.repeat(np.arange(len(size)), size)
+    own = scores[np.arange(len(scores)), best[row]]
+    out = np.zeros(len(size), bool)
+    for other in range(scores.shape[1]):
+        gain = np.cumsum(scores[:, other] - own)
+        before = gain - (scores[:, other] - own)
+        # Each text lies far below the one before it, so that a running minimum starts anew.
+        drop = row * (4.0 + 2 * np.abs(gain).max(initial=0))
+        rise = gain - drop - np.minimum.accumulate(before - drop)
+        out[row[rise > cost / 2]] = True
+    return out
+
+
+def _search(scores: np.ndarray, first: np.ndarray, cost: float) -> np.ndarray:
+    """All texts advance together, one word at a time; the longest come first so that those still
+    running lie side by side."""
     size = np.diff(first)
     order = np.argsort(-size, kind="stable")
     start, size = first[:-1][order], size[order]

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.text import (
+    PIECE_BYTES,
     bytes_of,
     eight_bytes,
     map_texts,
@@ -149,7 +150,7 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     groups = _groups(docs)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", _GROUP_BYTES):
+        for batch in pieces(batches, "text", 4 * PIECE_BYTES):
             lines, ids = _distinct_lines(batch["text"])
             group = ids.view(np.int64) % groups
             order = np.argsort(group, kind="stable")

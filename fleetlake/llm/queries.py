@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm import (
     bpe,
+    classes,
     decontaminate,
     language,
     lines,
@@ -79,3 +80,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat others."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return lines.deduplicate_lines(documents)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is as text of this corpus."""
+    return classes.scored_documents(_table(spark, folder, "documents"))

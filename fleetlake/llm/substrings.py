@@ -38,7 +38,7 @@ MINIMISER_WORDS = 3
 #: Text sent to one bucket, about.
 BUCKET_BYTES = 4 << 20
 #: Text of one task that is compared before it travels.
-_MAP_BYTES = 8 << 20
+_MAP_BYTES = 4 << 20
 
 
 def repeated_words(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

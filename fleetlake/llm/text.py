@@ -8,6 +8,7 @@ arrays stay small.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -162,7 +163,7 @@ _kept: list[np.ndarray] = []
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2^64, and of its inverse."""
     if not _kept or len(_kept[0]) < count:
-        size = max(count, 3 * PIECE_BYTES)
+        size = max(count, PIECE_BYTES * 5 // 4)
         inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
         _kept[:] = [
             np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, x, np.uint64)]))
@@ -204,5 +205,18 @@ def schema_with(frame: DataFrame, added: str) -> T.StructType:
 
 def map_texts(frame: DataFrame, function, schema: T.StructType | str) -> DataFrame:
     """``mapInArrow`` with batches bounded by their bytes, since texts differ so much in length."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Spark keeps idle Python workers for later tasks, and
+    their allocators would keep it beside the executor's own."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
