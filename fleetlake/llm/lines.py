@@ -223,9 +223,10 @@ def link_bucket(bucket: list[tuple[int, str]]) -> list[tuple[int, int]]:
     return links
 
 
-def line_runs(line: str) -> frozenset[bytes]:
-    data = line.encode()
-    return frozenset(data[i : i + RUN_BYTES] for i in range(max(len(data) - RUN_BYTES + 1, 1)))
+def line_runs(line: str) -> frozenset[int]:
+    """The character runs of a line, each as a number."""
+    data = np.frombuffer(line.encode().ljust(RUN_BYTES, b"\0"), np.uint8)
+    return frozenset(eight_bytes(data).tolist())
 
 
 def similar(a: frozenset, b: frozenset) -> bool:
