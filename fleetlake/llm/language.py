@@ -119,6 +119,8 @@ def learn_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
     counts = map_texts(sample, count, "lang string, slot long, n long")
     table = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow().to_pydict()
     languages = sorted(set(table["lang"]))
+    if not languages:
+        return Model([], np.zeros((_SLOTS, 0), np.float32), np.zeros(0, np.uint16))
     number = {x: i for i, x in enumerate(languages)}
     n = np.zeros((_SLOTS + len(_NAMES), len(languages)))
     n[table["slot"], [number[x] for x in table["lang"]]] = table["n"]
