@@ -41,7 +41,8 @@ def fold_latitude(lat: Column) -> Column:
     """
     reduced = F.pmod(lat + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     return (
-        F.when(reduced > 90.0, F.lit(180.0) - reduced)
+        F.when(F.abs(lat) <= 90.0, lat)  # reducing would round values that need no folding
+        .when(reduced > 90.0, F.lit(180.0) - reduced)
         .when(reduced < -90.0, F.lit(-180.0) - reduced)
         .otherwise(reduced)
     )
@@ -49,7 +50,8 @@ def fold_latitude(lat: Column) -> Column:
 
 def fold_longitude(lng: Column) -> Column:
     """Reduce a longitude in degrees by multiples of 360 into [-180, 180)."""
-    return F.pmod(lng + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    reduced = F.pmod(lng + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    return F.when((lng >= -180.0) & (lng < 180.0), lng).otherwise(reduced)
 
 
 def _lit(x: float) -> Column:

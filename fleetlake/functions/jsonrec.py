@@ -12,8 +12,7 @@ A body of only white space has no records.  The object is malformed if no
 framing applies, if a line is blank or if a record is not a JSON object; a
 bracketed array therefore is malformed (its one record is an array).
 
-``try_parse_json`` stops after the first complete document and ignores what
-follows.  To detect trailing text, each candidate is parsed as
+A parse stops after the first complete document and ignores what follows.  To detect trailing text, each candidate is parsed as
 ``'[' + text + LF + ',' + SENTINEL + ']'`` and must end with the sentinel
 element.  Everything is evaluated inside the object's own row with
 higher-order functions, so splitting needs no exchange.
@@ -30,9 +29,13 @@ _SENTINEL_JSON = '"\\u0000fleetlake:end-of-records\\u0000"'
 _WS = "[ \\t\\r\\n]"
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _wrapped_array(text: Column) -> Column:
+    """The elements, each a VARIANT of its own, so that only a record has the size limit of one."""
     wrapped = F.concat(F.lit("["), text, F.lit("\n,"), F.lit(_SENTINEL_JSON), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+    return F.from_json(wrapped, "array<variant>", _STRICT)
 
 
 def _closed(arr: Column) -> Column:

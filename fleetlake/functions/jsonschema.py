@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_KNOWN = {"type", "properties", "required", "$schema", "title", "description", "$id", "id"}
+_KNOWN = {"type", "properties", "required"}
 _NUMERIC = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -72,8 +72,8 @@ def _has_type(v: Column, declared: str | list[str] | None) -> Column | None:
 
 
 def _child(v: Column, name: str) -> Column:
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(v, f"$['{escaped}']", "variant")
+    quote = "'" if '"' in name else '"'
+    return F.try_variant_get(v, f"$[{quote}{name}{quote}]", "variant")
 
 
 def schema_failures(v: Column, schema: dict, name: str = "", gate: Column | None = None) -> list[tuple[Column, str]]:

@@ -9,9 +9,7 @@ positions are placed in Earth-centred Cartesian coordinates on the ellipsoid,
 where the straight-line distance never exceeds the geodesic, so two points
 within 50 m share a 50 m cell or sit in adjacent ones.  One side is expanded to
 the 3 neighbouring time buckets and 27 neighbouring cells; the exact time and
-geodesic checks then keep true meetings.  Components are found by iterative
-minimum-label propagation over the (small) vehicle graph, checkpointing each
-round so lineage stays short.
+geodesic checks then keep true meetings.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geodesy import WGS84_A, WGS84_F, fold_latitude, fold_longitude, with_geodesic_distance
+from fleetlake.operators.components import connected_components
 
 E2 = WGS84_F * (2 - WGS84_F)
 
@@ -74,29 +73,10 @@ def meetings(updates: DataFrame, max_seconds: int = 60, max_metres: float = 50.0
     return measured.where(F.col("d") <= max_metres).select("u", "v").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``vertex, component`` with the least vertex id of each component as its label."""
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    both = both.checkpoint()
-    labels = both.select(F.col("u").alias("vertex")).distinct().withColumn("component", F.col("vertex")).checkpoint()
-    for _ in range(max_rounds):
-        proposed = both.join(labels.withColumnRenamed("vertex", "u"), "u").groupBy(F.col("v").alias("vertex")).agg(
-            F.min("component").alias("p")
-        )
-        updated = labels.join(proposed, "vertex", "left").select(
-            "vertex", F.least("component", F.coalesce("p", "component")).alias("component"),
-            (F.col("p") < F.col("component")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select("vertex", "component")
-        if updated.where("changed").limit(1).count() == 0:
-            break
-    return labels
-
-
 def vehicle_encounter_groups(updates: DataFrame) -> DataFrame:
     """One row per vehicle that met another: its group (least vehicle id) and group size."""
     comps = connected_components(meetings(updates))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comps.join(sizes, "component").select(
-        F.col("vertex").alias("vehicle_id"), F.col("component").alias("group_id"), "group_size"
+        F.col("node").alias("vehicle_id"), F.col("component").alias("group_id"), "group_size"
     )

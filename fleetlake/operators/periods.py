@@ -164,18 +164,17 @@ def orphan_deregisters(regs: DataFrame) -> DataFrame:
 def next_deregister(regs: DataFrame) -> DataFrame:
     """For each register, the nearest strictly later deregister of its vehicle.
 
-    One window over the vehicle's registrations sorted by time: registers and
-    deregisters interleave, and each register looks ahead to the first
-    deregister with a greater time.  Deregisters at the same instant sort
-    before registers so they are never taken as later.
+    One window over the vehicle's registrations sorted newest first keeps the
+    earliest deregister seen so far, so each row is read once.  Deregisters at
+    the same instant sort after registers so they are never taken as later.
     """
     ordered = regs.where(F.col("event").isin("register", "deregister")).withColumn(
         "__ord", F.when(F.col("event") == "deregister", F.lit(0)).otherwise(F.lit(1))
     )
     w = (
         Window.partitionBy("vehicle_id")
-        .orderBy("event_time", "__ord", "uid")
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(F.col("event_time").desc(), F.col("__ord").desc(), F.col("uid").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     is_d = F.col("event") == "deregister"
     nearest = F.min(

@@ -23,6 +23,7 @@ from fleetlake.operators.records import (
     name_date,
     scan_dated_files,
 )
+from fleetlake.session import checkpoint_root
 
 LAKE_COLUMNS = ("load_date", "file_name", "lake_key", "file_key", "record_pos", "record", "kind")
 
@@ -80,6 +81,10 @@ def lake_rows(objects: DataFrame, date: str | None = None) -> DataFrame:
     return promotion(objects, date)[0]
 
 
+LAKE_SCHEMA = (
+    "load_date date, file_name string, lake_key string, file_key string, record_pos int, "
+    "record string, kind string"
+)
 MANIFEST_SCHEMA = "load_date date, file_name string, file_key string"
 
 
@@ -89,13 +94,20 @@ def _manifest_path(lake_path: str) -> str:
 
 
 def merge_into_lake(
-    spark: SparkSession, new_rows: DataFrame, lake_path: str, dates: list[str], new_winners: DataFrame | None = None
+    spark: SparkSession,
+    new_rows: DataFrame,
+    lake_path: str,
+    dates: list[str],
+    new_winners: DataFrame | None = None,
+    judged: DataFrame | None = None,
 ) -> None:
     """Merge lake rows into the date partitions of ``lake_path``.
 
     For each (date, base name) the greatest accepted object key wins, whether it
     is already in the lake or new, and whether or not it has records; a
     manifest of winners beside the lake remembers winners without records.
+    ``judged`` has the objects (date, base name, key) that the new winners were
+    chosen among: one that was sent again and lost gives up its stored place.
     Other objects of the date stay.  Merged partitions are staged and then
     overwritten, so the lake is never read and written by the same job.
     """
@@ -107,13 +119,19 @@ def merge_into_lake(
     existing = _read_lake(spark, lake_path)
     manifest_path = _manifest_path(lake_path)
     candidates = new_winners.select("load_date", "file_name", "file_key")
+    if judged is not None:
+        replaced = judged.join(candidates.drop("file_key"), ["load_date", "file_name"], "left_semi").select("file_key")
     merged = new_rows.select(*LAKE_COLUMNS)
     if existing is not None:
         old_rows = existing.where(day_filter).select(*LAKE_COLUMNS)
+        if judged is not None:
+            old_rows = old_rows.join(replaced, "file_key", "left_anti").select(*LAKE_COLUMNS)
         candidates = candidates.unionByName(old_rows.select("load_date", "file_name", "file_key").distinct())
-        merged = old_rows.join(new_rows.select("file_key").distinct(), "file_key", "left_anti").unionByName(merged)
+        merged = old_rows.join(new_winners.select("file_key"), "file_key", "left_anti").unionByName(merged)
     if _path_exists(spark, manifest_path):
         old_manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path).where(day_filter)
+        if judged is not None:
+            old_manifest = old_manifest.join(replaced, "file_key", "left_anti").select(*candidates.columns)
         candidates = candidates.unionByName(old_manifest)
     best = candidates.groupBy("load_date", "file_name").agg(F.max("file_key").alias("file_key"))
     merged = merged.join(best.select("file_key"), "file_key", "left_semi")
@@ -121,9 +139,7 @@ def merge_into_lake(
     staging = f"{lake_path.rstrip('/')}/_staging/{token}"
     merged.write.mode("overwrite").partitionBy("load_date").parquet(f"{staging}/rows")
     best.write.mode("overwrite").partitionBy("load_date").parquet(f"{staging}/manifest")
-    staged_rows = spark.read.schema(", ".join(
-        ["load_date date", "file_name string", "lake_key string", "file_key string", "record_pos int", "record string", "kind string"]
-    )).parquet(f"{staging}/rows")
+    staged_rows = spark.read.schema(LAKE_SCHEMA).parquet(f"{staging}/rows")
     if not staged_rows.isEmpty():
         (
             staged_rows.select(*LAKE_COLUMNS)
@@ -175,18 +191,14 @@ def _clear_partition(spark: SparkSession, lake_path: str, date: str) -> None:
 def _read_lake(spark: SparkSession, lake_path: str) -> DataFrame | None:
     if not _path_exists(spark, lake_path):
         return None
-    try:
-        return spark.read.parquet(lake_path)
-    except Exception:  # an empty lake folder has no schema yet
-        return None
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake_path)
 
 
 def read_lake_day(spark: SparkSession, lake_path: str, date: str) -> DataFrame:
     """The records of one lake partition, with ``record`` parsed back to VARIANT."""
     lake = _read_lake(spark, lake_path)
     if lake is None:
-        schema = "load_date date, file_name string, lake_key string, file_key string, record_pos int, record string, kind string"
-        lake = spark.createDataFrame([], schema)
+        lake = spark.createDataFrame([], LAKE_SCHEMA)
     return lake.where(F.col("load_date") == F.to_date(F.lit(date)))
 
 
@@ -252,9 +264,11 @@ def validate_and_promote_day(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(f"{base}/verdicts")
     winners = verdicts.where("winner").select("load_date", "file_name", "file_key")
-    merge_into_lake(spark, rows, lake_path, [date], winners)
+    merge_into_lake(spark, rows, lake_path, [date], winners, dated.select("load_date", "file_name", "file_key"))
+    checkpoint_root(spark)
+    promoted = rows.select("file_key").distinct().checkpoint()
     judged.unpersist()
-    day = read_lake_day(spark, lake_path, date).join(rows.select("file_key"), "file_key", "left_semi")
+    day = read_lake_day(spark, lake_path, date).join(promoted, "file_key", "left_semi")
     return day.select(*LAKE_COLUMNS)
 
 

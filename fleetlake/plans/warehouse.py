@@ -18,7 +18,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.ids import batch_id, derived_period_id
@@ -173,12 +173,13 @@ def assign_row_ids(rows: DataFrame, offset: int, order: tuple[str, str] = ("lake
     return numbered.drop("__start")
 
 
-def _uid_offset(existing: DataFrame, batch: str, n_new: int) -> int:
-    """Offset for a batch's new rows: reuse the batch's range on a retry that fits, else append."""
+def _uid_offset(existing: DataFrame, replaced: Column, n_new: int) -> int:
+    """Offset for new rows in place of the ``replaced`` ones: reuse their range if the new rows fit
+    into it, else continue after the largest id of the whole table."""
     stats = existing.agg(
         F.max("uid").alias("m"),
-        F.min(F.when(F.col("correlation_id") == batch, F.col("uid"))).alias("b_min"),
-        F.count(F.when(F.col("correlation_id") == batch, F.lit(1))).alias("b_n"),
+        F.min(F.when(replaced, F.col("uid"))).alias("b_min"),
+        F.count(F.when(replaced, F.lit(1))).alias("b_n"),
     ).first()
     m = stats["m"] or 0
     if stats["b_n"] and n_new <= stats["b_n"]:
@@ -208,13 +209,19 @@ def load_checks(loadable: DataFrame, stored_periods: DataFrame, batch: str) -> D
     return broken.unionByName(repeated).unionByName(clash)
 
 
+def refusals_path(wh: Warehouse, batch: str) -> str:
+    """Where the reasons (column ``reason``) of a batch's last refused load are written."""
+    return f"{wh.root.rstrip('/')}/_refusals/{batch}"
+
+
 def import_lake_to_warehouse(
     spark: SparkSession, wh: Warehouse, lake_path: str, date: str, run_id: str
 ) -> DataFrame:
     """Load one date's lake records under ``run_id``; all or nothing.
 
     Returns one row per appended row (``target`` names the table).  Raises
-    :class:`LoadRefused` with the reasons, before any write, when a rule breaks.
+    :class:`LoadRefused` before any write to the tables when a rule breaks; all
+    reasons are then in the table at :func:`refusals_path`.
     """
     if not date or not run_id:
         raise ValueError("a date and a run id are required")
@@ -223,10 +230,16 @@ def import_lake_to_warehouse(
     lake = read_lake_day(spark, lake_path, date).withColumn("record", F.parse_json("record"))
     loadable = loadable_records(lake).persist()
     reasons = load_checks(loadable, wh.table("operating_period").where(F.col("origin") == "event"), batch)
-    refused = reasons.limit(20).collect()
-    if refused:
+    reasons = reasons.persist()
+    n_reasons = reasons.count()
+    if n_reasons:
+        path = refusals_path(wh, batch)
+        reasons.write.mode("overwrite").parquet(path)
+        first = reasons.orderBy("reason").first()["reason"]
+        reasons.unpersist()
         loadable.unpersist()
-        raise LoadRefused("; ".join(r["reason"] for r in refused))
+        raise LoadRefused(f"{n_reasons} reasons in {path}, first: {first}")
+    reasons.unpersist()
     keyed = loadable.select("file_key", "record_pos", "lake_key")
     appended = []
     for name, flat in (
@@ -236,10 +249,10 @@ def import_lake_to_warehouse(
     ):
         flat = flat.join(keyed, ["file_key", "record_pos"])
         n_new = flat.count()
-        existing = wh.table(name)
+        replaced = F.col("correlation_id") == batch
         if name == "operating_period":
-            existing = existing.where(F.col("origin") == "event")
-        offset = _uid_offset(existing, batch, n_new)
+            replaced &= F.col("origin") == "event"
+        offset = _uid_offset(wh.table(name), replaced, n_new)
         rows = assign_row_ids(flat, offset)
         spec = {"origin": "event", "correlation_id": batch} if name == "operating_period" else {"correlation_id": batch}
         wh.overwrite_partition(name, rows, spec)
@@ -279,9 +292,8 @@ def store_derived_periods(wh: Warehouse, batch: str) -> DataFrame:
 
     derived = derive_operating_periods(wh.table("vehicle_registration"), batch)
     derived = derived.withColumn("operating_period_id", derived_period_id(F.col("register_uid"), F.col("deregister_uid")))
-    existing = wh.table("operating_period").where(F.col("origin") == "derived")
-    n_new = derived.count()
-    offset = _uid_offset(existing, batch, n_new)
+    replaced = (F.col("origin") == "derived") & (F.col("correlation_id") == batch)
+    offset = _uid_offset(wh.table("operating_period"), replaced, derived.count())
     w = Window.partitionBy("vehicle_id").orderBy("register_uid", "deregister_uid")
     sizes = derived.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.withColumn(

@@ -75,10 +75,12 @@ def _day_objects(spark, extra=()):
 
 def test_refused_load_writes_nothing(spark):
     ws = tempfile.mkdtemp(prefix="ws-test-")
-    objs = _day_objects(spark, extra=[_rec(at="soon")])
+    objs = _day_objects(spark, extra=[_rec(at="soon")] * 30)
     summary = D.run_day(spark, objs, ws, "2019-06-01", "run-1")
     assert summary["status"] == "refused"
     wh = W.Warehouse(spark, D.warehouse_path(ws))
+    reasons = spark.read.parquet(W.refusals_path(wh, batch_id("run-1")))
+    assert reasons.select("reason").distinct().count() == 30
     assert wh.table("vehicle_update").count() == 0
     assert wh.table("operating_period").count() == 0
 
@@ -89,6 +91,8 @@ def test_retry_same_run_replaces_and_new_run_appends(spark):
     first = D.run_day(spark, objs, ws, "2019-06-01", "run-1")
     assert first["status"] == "success" and first["updates"] == 1 and first["derived_periods"] == 1
     wh = W.Warehouse(spark, D.warehouse_path(ws))
+    period_ids = [r["uid"] for r in wh.table("operating_period").collect()]
+    assert len(set(period_ids)) == len(period_ids) == 2
     snap = {n: sorted(map(tuple, wh.table(n).collect())) for n in W.SCHEMAS}
     D.run_day(spark, objs, ws, "2019-06-01", "run-1")
     again = {n: sorted(map(tuple, wh.table(n).collect())) for n in W.SCHEMAS}
