@@ -19,8 +19,9 @@ def batch_id(run_id: str) -> str:
     return hashlib.md5(run_id.encode("utf-8")).hexdigest()
 
 
-def batch_id_col(run_id: Column) -> Column:
-    return F.md5(run_id.cast("binary"))
+def batch_id_col(run_id: str | Column) -> Column:
+    """:func:`batch_id` of one run id, or of each row's run id."""
+    return F.lit(batch_id(run_id)) if isinstance(run_id, str) else F.md5(run_id.cast("binary"))
 
 
 def uuid_layout(hex32: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.ids import batch_id
+from fleetlake.functions.ids import batch_id_col
 from fleetlake.functions.jsonrec import with_split_records
 from fleetlake.functions.jsonschema import EVENT_SCHEMAS, load_schema, validation_errors
 
@@ -255,7 +255,7 @@ def warehouse_constraint_violations(loadable: DataFrame) -> DataFrame:
     ).select("file_key", "record_pos", "kind", "v.column_name", "v.rule")
 
 
-def flatten_vehicle_updates(loadable: DataFrame, run_id: str) -> DataFrame:
+def flatten_vehicle_updates(loadable: DataFrame, run_id: str | Column) -> DataFrame:
     ok = loadable.where((F.col("kind") == "vehicle_update") & (F.size("violations") == 0))
     return ok.select(
         "file_key",
@@ -266,11 +266,11 @@ def flatten_vehicle_updates(loadable: DataFrame, run_id: str) -> DataFrame:
         "location_time",
         "event_time",
         "organization_id",
-        F.lit(batch_id(run_id)).alias("correlation_id"),
+        batch_id_col(run_id).alias("correlation_id"),
     )
 
 
-def flatten_registrations(loadable: DataFrame, run_id: str) -> DataFrame:
+def flatten_registrations(loadable: DataFrame, run_id: str | Column) -> DataFrame:
     ok = loadable.where((F.col("kind") == "vehicle_registration") & (F.size("violations") == 0))
     return ok.select(
         "file_key",
@@ -279,11 +279,11 @@ def flatten_registrations(loadable: DataFrame, run_id: str) -> DataFrame:
         F.col("event_value").alias("event"),
         "event_time",
         "organization_id",
-        F.lit(batch_id(run_id)).alias("correlation_id"),
+        batch_id_col(run_id).alias("correlation_id"),
     )
 
 
-def flatten_fleet_periods(loadable: DataFrame, run_id: str) -> DataFrame:
+def flatten_fleet_periods(loadable: DataFrame, run_id: str | Column) -> DataFrame:
     ok = loadable.where((F.col("kind") == "operating_period") & (F.size("violations") == 0))
     return ok.select(
         "file_key",
@@ -295,6 +295,6 @@ def flatten_fleet_periods(loadable: DataFrame, run_id: str) -> DataFrame:
         F.col("event_value").alias("event"),
         "event_time",
         "organization_id",
-        F.lit(batch_id(run_id)).alias("correlation_id"),
+        batch_id_col(run_id).alias("correlation_id"),
         F.lit("event").alias("origin"),
     )

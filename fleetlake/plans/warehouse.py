@@ -17,12 +17,15 @@ from __future__ import annotations
 import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.ids import batch_id, derived_period_id
+from fleetlake.functions.ids import batch_id
 from fleetlake.operators.metrics import period_metrics
+from fleetlake.operators.periods import derive_operating_periods, in_batches
 from fleetlake.operators.records import (
     flatten_fleet_periods,
     flatten_registrations,
@@ -123,6 +126,17 @@ class Warehouse:
         )
         self.spark.catalog.dropTempView(view)
 
+    def overwrite_batches(self, name: str, rows: DataFrame) -> None:
+        """Replace every partition of ``name`` that ``rows`` has rows for."""
+        conf, key = rows.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key)
+        conf.set(key, "dynamic")
+        try:
+            table = self._catalog_name(name)
+            rows.select(*self.table(name).columns).write.insertInto(table, overwrite=True)
+        finally:
+            conf.set(key, before)
+
     def replace_metrics(self, merged: DataFrame) -> None:
         """Rewrite the metrics table from ``merged`` through a staging folder."""
         staging = f"{self.root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
@@ -148,7 +162,6 @@ class Warehouse:
             view = f"__fleetlake_rows_{uuid.uuid4().hex}"
             df.select(*cols).createOrReplaceTempView(view)
             mode = "INTO" if PARTITIONS[name] else "OVERWRITE TABLE"
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             self.spark.sql(f"INSERT {mode} {self._catalog_name(name)} SELECT {', '.join(cols)} FROM {view}")
             self.spark.catalog.dropTempView(view)
 
@@ -187,28 +200,41 @@ def _uid_offset(existing: DataFrame, replaced: Column, n_new: int) -> int:
     return int(m)
 
 
+def _last_uid(existing: DataFrame, replaced: Column) -> int:
+    """The largest id among the rows that stay when the ``replaced`` ones go."""
+    return existing.where(~replaced).agg(F.max("uid")).first()[0] or 0
+
+
 # --- loading a date -------------------------------------------------------------------------
 
-def load_checks(loadable: DataFrame, stored_periods: DataFrame, batch: str) -> DataFrame:
-    """Reasons a load must be refused: one row per reason (empty when the load may go on)."""
+def load_checks(loadable: DataFrame, stored_periods: DataFrame, batch: str | list[str]) -> DataFrame:
+    """Reasons the load of a date must be refused: ``load_date, reason`` (empty when all may go on)."""
     broken = loadable.where(F.size("violations") > 0).select(
+        "load_date",
         F.concat(F.lit("constraint: "), F.col("file_key"), F.lit(" #"), F.col("record_pos").cast("string")).alias(
             "reason"
         )
     )
-    new_ids = loadable.where((F.col("kind") == "operating_period") & (F.size("violations") == 0)).select(
-        F.col("data_id").alias("operating_period_id")
-    )
-    repeated = new_ids.groupBy("operating_period_id").count().where("count > 1").select(
+    new_ids = new_fleet_periods(loadable)
+    repeated = new_ids.groupBy("load_date", "operating_period_id").count().where("count > 1").select(
+        "load_date",
         F.concat(F.lit("duplicate fleet period id in load: "), F.col("operating_period_id")).alias("reason")
     )
-    others = stored_periods.where(F.col("correlation_id") != batch).select("operating_period_id")
+    others = stored_periods.where(~in_batches(F.col("correlation_id"), batch)).select("operating_period_id")
     clash = new_ids.join(others, "operating_period_id", "left_semi").distinct().select(
+        "load_date",
         F.concat(F.lit("fleet period id already stored: "), F.col("operating_period_id")).alias("reason")
     )
     return broken.unionByName(repeated).unionByName(clash)
 
 
+def new_fleet_periods(loadable: DataFrame) -> DataFrame:
+    """``load_date, operating_period_id`` of the fleet periods that a load would add."""
+    return loadable.where((F.col("kind") == "operating_period") & (F.size("violations") == 0)).select(
+        "load_date", F.col("data_id").alias("operating_period_id")
+    )
+
+
 def refusals_path(wh: Warehouse, batch: str) -> str:
     """Where the reasons (column ``reason``) of a batch's last refused load are written."""
     return f"{wh.root.rstrip('/')}/_refusals/{batch}"
@@ -240,26 +266,13 @@ def import_lake_to_warehouse(
         loadable.unpersist()
         raise LoadRefused(f"{n_reasons} reasons in {path}, first: {first}")
     reasons.unpersist()
-    keyed = loadable.select("file_key", "record_pos", "lake_key")
     appended = []
     for name, flat in (
         ("vehicle_update", flatten_vehicle_updates(loadable, run_id)),
         ("vehicle_registration", flatten_registrations(loadable, run_id)),
         ("operating_period", flatten_fleet_periods(loadable, run_id)),
     ):
-        flat = flat.join(keyed, ["file_key", "record_pos"])
-        n_new = flat.count()
-        replaced = F.col("correlation_id") == batch
-        if name == "operating_period":
-            replaced &= F.col("origin") == "event"
-        offset = _uid_offset(wh.table(name), replaced, n_new)
-        rows = assign_row_ids(flat, offset)
-        spec = {"origin": "event", "correlation_id": batch} if name == "operating_period" else {"correlation_id": batch}
-        wh.overwrite_partition(name, rows, spec)
-        written = wh.table(name).where(F.col("correlation_id") == batch)
-        if name == "operating_period":
-            written = written.where(F.col("origin") == "event")
-        appended.append(written.withColumn("target", F.lit(name)))
+        appended.append(_append(wh, name, flat, loadable, batch).withColumn("target", F.lit(name)))
     loadable.unpersist()
     layout = [
         "target", "uid", "vehicle_id", "operating_period_id", "event", "latitude", "longitude",
@@ -286,24 +299,68 @@ def import_lake_to_warehouse(
     )
 
 
+def _append(wh: Warehouse, name: str, flat: DataFrame, loadable: DataFrame, batch: str) -> DataFrame:
+    """Write one table's rows of a batch in place of its earlier ones and return them as stored."""
+    flat = flat.join(loadable.select("file_key", "record_pos", "lake_key"), ["file_key", "record_pos"])
+    spec = {"correlation_id": batch}
+    if name == "operating_period":
+        spec = {"origin": "event"} | spec
+    written = reduce(and_, [F.col(column) == value for column, value in spec.items()])
+    offset = _uid_offset(wh.table(name), written, flat.count())
+    wh.overwrite_partition(name, assign_row_ids(flat, offset), spec)
+    return wh.table(name).where(written)
+
+
+def append_updates(spark: SparkSession, wh: Warehouse, lake_path: str, date: str, run_id: str) -> DataFrame:
+    """Append one date's position updates alone, under ``run_id``, and return ``vehicle_update``.
+
+    A record of the date that breaks a warehouse rule refuses the load (:class:`LoadRefused`).
+    Repeated fleet-period ids do not, since no fleet period is written.
+    """
+    wh.ensure_tables()
+    lake = read_lake_day(spark, lake_path, date).withColumn("record", F.parse_json("record"))
+    loadable = loadable_records(lake)
+    broken = loadable.where(F.size("violations") > 0).count()
+    if broken:
+        raise LoadRefused(f"{broken} records of {date} break a warehouse rule")
+    _append(wh, "vehicle_update", flatten_vehicle_updates(loadable, run_id), loadable, batch_id(run_id))
+    return wh.table("vehicle_update")
+
+
+def append_arrivals(wh: Warehouse, name: str, flat: DataFrame, batches: list[str]) -> None:
+    """Write one table's rows of many batches in place of the earlier rows of these batches."""
+    offset = _last_uid(wh.table(name), in_batches(F.col("correlation_id"), batches))
+    wh.overwrite_batches(name, assign_row_ids(flat, offset, ("file_key", "record_pos")))
+
+
+def store_all_derived_periods(wh: Warehouse, batches: list[str] | None = None) -> None:
+    """Derive the vehicle periods of many batches (all when None) and replace their stored ones."""
+    derived = derive_operating_periods(wh.table("vehicle_registration"), batches)
+    replaced = F.col("origin") == "derived"
+    if batches is not None:
+        replaced &= in_batches(F.col("correlation_id"), batches)
+    rows = _numbered_periods(derived, _last_uid(wh.table("operating_period"), replaced))
+    wh.overwrite_batches("operating_period", rows.withColumn("origin", F.lit("derived")))
+
+
 def store_derived_periods(wh: Warehouse, batch: str) -> DataFrame:
     """Derive the batch's vehicle periods and replace its derived partition."""
-    from fleetlake.operators.periods import derive_operating_periods
-
     derived = derive_operating_periods(wh.table("vehicle_registration"), batch)
-    derived = derived.withColumn("operating_period_id", derived_period_id(F.col("register_uid"), F.col("deregister_uid")))
     replaced = (F.col("origin") == "derived") & (F.col("correlation_id") == batch)
-    offset = _uid_offset(wh.table("operating_period"), replaced, derived.count())
+    rows = _numbered_periods(derived, _uid_offset(wh.table("operating_period"), replaced, derived.count()))
+    wh.overwrite_partition("operating_period", rows, {"origin": "derived", "correlation_id": batch})
+    return wh.table("operating_period").where((F.col("origin") == "derived") & (F.col("correlation_id") == batch))
+
+
+def _numbered_periods(derived: DataFrame, offset: int) -> DataFrame:
     w = Window.partitionBy("vehicle_id").orderBy("register_uid", "deregister_uid")
     sizes = derived.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("__n"))
     starts = sizes.withColumn(
         "__start", F.coalesce(F.sum("__n").over(Window.orderBy("vehicle_id").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("__n")
-    rows = derived.join(starts, "vehicle_id").withColumn(
+    return derived.join(starts, "vehicle_id").withColumn(
         "uid", (F.lit(offset) + F.col("__start") + F.row_number().over(w)).cast("bigint")
     )
-    wh.overwrite_partition("operating_period", rows, {"origin": "derived", "correlation_id": batch})
-    return wh.table("operating_period").where((F.col("origin") == "derived") & (F.col("correlation_id") == batch))
 
 
 # --- metrics merges ---------------------------------------------------------------------------
@@ -354,7 +411,7 @@ def upsert_distance(target: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def merged_period_metrics(
-    metrics: DataFrame, periods: DataFrame, regs: DataFrame, updates: DataFrame, batch: str
+    metrics: DataFrame, periods: DataFrame, regs: DataFrame, updates: DataFrame, batch: str | list[str]
 ) -> DataFrame:
     """The metrics table after merging batch ``batch``'s periods, with ``period_key``.
 
