@@ -7,8 +7,11 @@ to spans. The language that covers most of the letters is that of the document.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,49 +40,48 @@ _SLOTS = 1 << 16
 _GRAM = 4
 _FOREIGN = -60.0
 
-#: First and last code points of the letters of the larger scripts.
-SCRIPTS = [
-    ("Latin", 0x00C0, 0x024F),
-    ("Greek", 0x0370, 0x03FF),
-    ("Cyrillic", 0x0400, 0x052F),
-    ("Armenian", 0x0531, 0x0587),
-    ("Hebrew", 0x05D0, 0x05F2),
-    ("Arabic", 0x0620, 0x077F),
-    ("Devanagari", 0x0900, 0x097F),
-    ("Bengali", 0x0980, 0x09FF),
-    ("Tamil", 0x0B80, 0x0BFF),
-    ("Thai", 0x0E01, 0x0E4E),
-    ("Georgian", 0x10A0, 0x10FF),
-    ("Latin", 0x1E00, 0x1EFF),
-    ("Kana", 0x3041, 0x30FF),
-    ("Han", 0x3400, 0x9FFF),
-    ("Hangul", 0xAC00, 0xD7A3),
-]
-_NAMES = list(dict.fromkeys(name for name, _, _ in SCRIPTS))
-_BITS = np.array([1 << _NAMES.index(name) for name, _, _ in SCRIPTS], np.uint16)
-_FIRST = np.array([first for _, first, _ in SCRIPTS])
-_LAST = np.array([last for _, _, last in SCRIPTS])
-_ASCII = np.array([chr(b).isalpha() and b < 128 for b in range(256)]).astype(np.uint16)
+#: Scripts whose names begin alike are told apart by two words.
+_SHARED_NAMES = frozenset("OLD TAI NEW LINEAR INSCRIPTIONAL".split())
+#: Japanese mixes its two syllabaries within words.
+_KANA = frozenset(("HIRAGANA", "KATAKANA", "KATAKANA-HIRAGANA"))
+_SCRIPTS = 256
+
+
+@lru_cache(1)
+def _script_table() -> np.ndarray:
+    """The number of the script of every code point that is a letter, else 0. A letter's Unicode name
+    begins with its script; variants such as full-width letters belong to that of the plain letter."""
+    table = np.zeros(sys.maxunicode + 1, np.uint8)
+    numbers: dict[str, int] = {}
+    for point in range(sys.maxunicode + 1):
+        char = chr(point)
+        if char.isalpha():
+            plain = next(filter(str.isalpha, unicodedata.normalize("NFKC", char)), char)
+            name = unicodedata.name(plain, "OTHER").split()
+            script = " ".join(name[:2]) if name[0] in _SHARED_NAMES else name[0]
+            script = "KANA" if script in _KANA else script
+            table[point] = numbers.setdefault(script, min(len(numbers) + 1, _SCRIPTS - 1))
+    return table
 
 
 @dataclass
 class Model:
     languages: list[str]  # the most frequent first
     scores: np.ndarray  # slot x language
-    scripts: np.ndarray  # the scripts that each language uses
+    scripts: np.ndarray  # language x script: whether the language uses it
 
 
-def script_bits(data: np.ndarray) -> np.ndarray:
-    """For each byte that begins a letter the bit of its script, else 0."""
-    bits = _ASCII[data]
+def letter_scripts(data: np.ndarray) -> np.ndarray:
+    """For each byte that begins a letter the number of its script, else 0."""
+    table = _script_table()
+    scripts = np.where(np.arange(256) < 128, table[:256], 0).astype(np.uint8)[data]
     lead = np.flatnonzero(data >= 0xC0)
-    lead = lead[lead < len(data) - 3]
-    b, c, d = data[lead].astype(np.int64), data[lead + 1] & 63, data[lead + 2] & 63
-    point = np.where(b < 0xE0, (b & 31) << 6 | c, (b & 15) << 12 | c.astype(np.int64) << 6 | d)
-    at = np.searchsorted(_FIRST, point, "right") - 1
-    known = (at >= 0) & (point <= _LAST[at]) & (b < 0xF0) & (point != 0xD7) & (point != 0xF7)
-    bits[lead] = np.where(known, _BITS[at], 0)
-    return bits
+    a, b, c, d = (data[np.minimum(lead + i, len(data) - 1)].astype(np.int64) for i in range(4))
+    b, c, d = b & 63, c & 63, d & 63
+    two, three = (a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c
+    four = (a & 7) << 18 | b << 12 | c << 6 | d
+    scripts[lead] = table[np.where(a < 0xE0, two, np.where(a < 0xF0, three, four))]
+    return scripts
 
 
 def _grams(text: Words) -> np.ndarray:
@@ -101,13 +103,12 @@ def learn_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
         seen: dict[str, np.ndarray] = {}
         for batch in pieces(batches, "text"):
             text = words(batch["text"], NOT_SPACE, True)
-            slots, bits = _grams(text), script_bits(text.data)
+            slots, scripts = _grams(text), letter_scripts(text.data)
             edges = np.append(text.start, len(slots))[text.first]
             for lang, a, b in zip(batch["lang"].to_pylist(), edges, edges[1:]):
-                n = seen.setdefault(lang, np.zeros(_SLOTS + len(_NAMES), np.int64))
+                n = seen.setdefault(lang, np.zeros(_SLOTS + _SCRIPTS, np.int64))
                 n[:_SLOTS] += np.bincount(slots[a:b], minlength=_SLOTS)
-                script = bits[a:b]
-                n[_SLOTS:] += [np.count_nonzero(script & (1 << i)) for i in range(len(_NAMES))]
+                n[_SLOTS:] += np.bincount(scripts[a:b], minlength=_SCRIPTS)
         for lang, n in seen.items():
             slot = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays(
@@ -120,32 +121,35 @@ def learn_languages(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -
     table = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow().to_pydict()
     languages = sorted(set(table["lang"]))
     if not languages:
-        return Model([], np.zeros((_SLOTS, 0), np.float32), np.zeros(0, np.uint16))
+        return Model([], np.zeros((_SLOTS, 0), np.float32), np.zeros((0, _SCRIPTS), bool))
     number = {x: i for i, x in enumerate(languages)}
-    n = np.zeros((_SLOTS + len(_NAMES), len(languages)))
+    n = np.zeros((_SLOTS + _SCRIPTS, len(languages)))
     n[table["slot"], [number[x] for x in table["lang"]]] = table["n"]
     order = np.argsort(-n[:_SLOTS].sum(0), kind="stable")
     grams, letters = n[:_SLOTS, order], n[_SLOTS:, order]
     scores = np.log((grams + 0.5) / (grams.sum(0) + 0.5 * _SLOTS))
-    used = letters >= 0.01 * np.maximum(letters.sum(0), 1)
-    scripts = (used * (1 << np.arange(len(_NAMES)))[:, None]).sum(0).astype(np.uint16)
+    letters[0] = 0  # bytes that begin no letter
+    scripts = (letters >= 0.01 * np.maximum(letters.sum(0), 1)).T
     # Neighbouring sequences overlap: each counts for its own letter only.
     scores = ((scores - scores.mean(1, keepdims=True)) / _GRAM).astype(np.float32)
     return Model([languages[i] for i in order], scores, scripts)
 
 
-def word_scores(text: Words, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of every word in every language, and the number of its letters."""
-    bits = script_bits(text.data)
-    scripts = np.bitwise_or.reduceat(bits, text.start)
-    letters = np.add.reduceat((bits > 0).astype(np.int64), text.start)
+def word_scores(text: Words, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of every word in every language, the number of its letters, and whether any language
+    uses its script."""
+    scripts = letter_scripts(text.data)
+    letters = np.add.reduceat((scripts > 0).astype(np.int64), text.start)
+    users = np.packbits(model.scripts, axis=0)[:, scripts]  # one bit for each language
+    users = np.bitwise_or.reduceat(users, text.start, axis=1)
+    fits = np.unpackbits(users, axis=0, count=len(model.languages)).T.astype(bool)
     sums = np.zeros((len(text.data) - 7, len(model.languages)))
     np.cumsum(model.scores[_grams(text)], axis=0, out=sums[1:], dtype=np.float64)
     scores = sums[text.end] - sums[np.maximum(text.start - 1, 0)]
-    fits = (scripts[:, None] & model.scripts) > 0
-    scores[~fits & fits.any(1, keepdims=True)] = _FOREIGN
-    scores[~fits.any(1)] = 0
-    return scores, letters
+    known = fits.any(1)
+    scores[~fits & known[:, None]] = _FOREIGN
+    scores[~known] = 0
+    return scores, letters, known
 
 
 def best_labels(scores: np.ndarray, first: np.ndarray, cost: float) -> np.ndarray:
@@ -216,7 +220,8 @@ def identify_languages(docs: DataFrame, model: Model, switch_cost: float = SWITC
     letters it covers, 0 to 1) and ``lang_spans`` (first word, word after the last, language), in
     place of columns of these names. Words are cut at white space. A null text or one without a
     letter gets ``und``, score 0 and no spans; so does every text if the model knows no language.
-    A text only in scripts that no known language uses gets the most frequent language and score 0.
+    No language covers words in a script that none of those known uses; a text of such words alone
+    gets the most frequent language and score 0.
     Equal coverage goes to the language more frequent in the sample.
     """
     docs = without(docs, "lang_pred", "lang_score", "lang_spans")
@@ -234,22 +239,19 @@ def identify_languages(docs: DataFrame, model: Model, switch_cost: float = SWITC
 def _label(batch: pa.RecordBatch, model: Model, cost: float) -> pa.RecordBatch:
     text, rows, known = words(batch["text"], NOT_SPACE, True), batch.num_rows, len(model.languages)
     covered = np.zeros((rows, max(known, 1)))
-    named = np.zeros(rows, bool)
+    total = np.zeros(rows)
     edge = label = np.zeros(0, np.int64)
     if known and len(text):
-        scores, letters = word_scores(text, model)
+        scores, letters, fits = word_scores(text, model)
         label = best_labels(scores, text.first, cost)
         covered += np.bincount(
-            text.row * known + label, weights=letters, minlength=rows * known
+            text.row * known + label, weights=letters * fits, minlength=rows * known
         ).reshape(rows, known)
-        named = covered.sum(1) > 0
-        for i in np.flatnonzero(~named):
-            named[i] = any(map(str.isalpha, batch["text"][i].as_py() or ""))
+        total += np.bincount(text.row, letters, rows)
         new = np.ones(len(text), bool)
         new[1:] = (label[1:] != label[:-1]) | (text.row[1:] != text.row[:-1])
-        edge = np.flatnonzero(new & named[text.row])
-    best = covered.argmax(1)
-    total = covered.sum(1)
+        edge = np.flatnonzero(new & (total[text.row] > 0))
+    best, named = covered.argmax(1), total > 0
     score = np.where(named, covered[np.arange(rows), best] / np.maximum(total, 1), 0.0)
     names = [*model.languages, UNKNOWN]
     row = text.row[edge] if len(edge) else edge
