@@ -70,9 +70,9 @@ def character_counts(column: pa.Array) -> np.ndarray:
 def learn_references(docs: DataFrame) -> References:
     """Learn from all whole texts with a language (column ``lang``).
 
-    Each task leaves out words below the common share of the text it has read; a word that is
-    common in a language reaches that share somewhere. So the driver gets at most ``1 / COMMON_SHARE``
-    words of at most ``1 / LANGUAGE_SHARE`` languages.
+    Words are counted over the whole corpus before the common ones are chosen, however it is
+    partitioned. The driver gets at most ``1 / COMMON_SHARE`` words of at most ``1 / LANGUAGE_SHARE``
+    languages.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +114,19 @@ def learn_references(docs: DataFrame) -> References:
 
 
 def _counts(words: dict[str, Counter[bytes]], classes: dict[str, np.ndarray]) -> pa.RecordBatch:
-    rows = []
+    langs, kinds, keys, counts = [], [], [], []
     for lang, seen in words.items():
-        total = seen.total()
-        rows.append((lang, "words", b"", total))
-        rows += [(lang, "class", str(i).encode(), n) for i, n in enumerate(classes[lang])]
-        rows += [(lang, "word", w, n) for w, n in seen.items() if n >= total * COMMON_SHARE]
-    kinds = [pa.string(), pa.string(), pa.binary(), pa.int64()]
-    columns = zip(*rows) if rows else ((),) * 4
-    return pa.RecordBatch.from_arrays(
-        [pa.array(list(c), k) for c, k in zip(columns, kinds)], ["lang", "kind", "key", "n"]
-    )
+        langs += [lang] * (1 + len(_CLASSES) + len(seen))
+        kinds += ["words"] + ["class"] * len(_CLASSES) + ["word"] * len(seen)
+        keys += [b"", *(str(i).encode() for i in range(len(_CLASSES))), *seen]
+        counts += [seen.total(), *classes[lang].tolist(), *seen.values()]
+    columns = [
+        pa.array(langs, pa.string()),
+        pa.array(kinds, pa.string()),
+        pa.array(keys, pa.binary()),
+        pa.array(counts, pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "kind", "key", "n"])
 
 
 def _lowered(text: str) -> bytes:
