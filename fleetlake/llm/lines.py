@@ -32,13 +32,11 @@ from fleetlake.llm.text import (
 )
 from fleetlake.operators.components import connected_components
 
-#: Bytes of a character run.
+#: Bytes of a character run. Shorter lines have none and are only compared for equality.
 RUN_BYTES = 8
 MIN_SIMILARITY = 0.8
 #: Lines at a similarity of 0.8 meet in one of the bands with a probability of 0.995.
 BANDS, BAND_ROWS = 10, 4
-#: Shorter lines are only compared for equality: one changed letter changes most of their runs.
-MIN_BYTES = 24
 #: Band keys are spread over as many groups for every this many bytes of text.
 _GROUP_BYTES = 8 << 20
 _BINS = BANDS * BAND_ROWS
@@ -60,14 +58,15 @@ def signatures(column: pa.Array) -> np.ndarray:
     np.minimum.at(out, row * _BINS + slot, hashes)
     out = out.reshape(-1, _BINS)
     filled, donors = out != _EMPTY, out.copy()
+    texts, bins = np.nonzero(~filled)
     for step in range(1, 8 * _BINS):
-        texts, bins = np.nonzero(out == _EMPTY)
         if not len(texts):
             break
         seed = mix(np.arange(_BINS, dtype=np.uint64) << np.uint64(16) | np.uint64(step))
         donor = (seed % np.uint64(_BINS)).astype(np.int64)[bins]
         found = filled[texts, donor]
         out[texts[found], bins[found]] = mix(donors[texts[found], donor[found]] + np.uint64(step))
+        texts, bins = texts[~found], bins[~found]
     return out
 
 
@@ -194,9 +193,9 @@ def _groups(docs: DataFrame) -> int:
 
 
 def _distinct_lines(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct lines long enough to be compared, and their ids."""
+    """The distinct lines that have a character run, and their ids."""
     lines = pc.split_pattern(column, "\n").flatten()
-    lines = lines.filter(pc.greater_equal(pc.binary_length(lines), MIN_BYTES)).unique()
+    lines = lines.filter(pc.greater_equal(pc.binary_length(lines), RUN_BYTES)).unique()
     ids = [xxhash.xxh64_intdigest(x, _SEED) for x in lines.to_pylist()]
     return lines, np.array(ids, np.uint64)
 

@@ -80,6 +80,13 @@ def test_lines_keep_the_first_of_each_group(spark):
     }
 
 
+def test_short_lines_meet_their_variants(spark):
+    texts = ["Share on Facebook", "Share on Facebook.", "Posted by admin 1", "Posted by admin 2", "Page 10", "Page 11", "--------", "-----------"]
+    found = lines.deduplicate_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    kept = [r.text for r in found.where("text != ''").orderBy("doc_id").collect()]
+    assert kept == ["Share on Facebook", "Posted by admin 1", "Page 10", "Page 11", "--------"]
+
+
 def test_variants_of_one_line_form_one_group(spark):
     base = "a line that many people copy and then change by a word or two before they post it again"
     texts = [(i, base.replace("people", f"people{i}")) for i in range(300)]
