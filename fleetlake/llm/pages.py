@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -37,19 +38,90 @@ _FRAME = frozenset(
     "head nav header footer aside form button select menu dialog iframe object svg".split()
 )
 _MAIN = frozenset(("article", "main"))
-#: Names of classes, ids and roles that tell the purpose of a part outside the text.
+_WHOLE_PAGE = frozenset(("html", "body"))
+_NAMES = re.compile(
+    r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE
+)
+_PURPOSES = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
+    r"|disqus|footer|header|login|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related"
+    r"|repl(?:y|ies)|search|share|sidebar|social|sponsored|subscribe|toolbar|widget)"
+)
+#: Whole names of classes, ids and roles that tell the purpose of a part outside the text. Words for
+#: place and shape may stand around the purpose: ``site-header`` is a header, ``no-sidebar`` no sidebar.
 _PURPOSE = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?"
-    r"|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|login|menu|modal"
-    r"|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sidebar|social"
-    r"|sponsored|subscribe|toolbar|widget)(?![a-z])",
-    re.IGNORECASE,
+    r"(?:(?:article|blog|bottom|desktop|div|entry|global|left|main|mobile|page|post|primary|right"
+    rf"|secondary|site|sticky|top) )*{_PURPOSES}(?: (?:{_PURPOSES}|area|bar|block|body|bottom|box|buttons?"
+    r"|container|form|icons?|inner|items?|left|links?|list|panel|posts|right|section|slot|text|thread"
+    r"|top|unit|wrap|wrapper))*"
 )
 
 
+@lru_cache(10_000)
+def _has_purpose(attributes: str) -> bool:
+    """Whether a class, id or role names a purpose outside the text."""
+    names = " ".join(map("".join, _NAMES.findall(attributes))).lower().split()
+    return any(_PURPOSE.fullmatch(" ".join(re.findall(r"[^\W\d_]+", name))) for name in names)
+
+
+def _is_frame(name: str, attributes: str) -> bool:
+    """Whether an element is set apart from the text. Of articles only comments are."""
+    if name == "article":
+        return "comment" in attributes.lower() and _has_purpose(attributes)
+    if name in _MAIN or name in _WHOLE_PAGE or name in _VOID:
+        return False
+    return name in _FRAME or bool(attributes) and _has_purpose(attributes)
+
+
+def _around(tokens: list[re.Match], wanted: str) -> set[int]:
+    """Where the elements begin that are set apart and hold a ``wanted`` element."""
+    opened = defaultdict(list)
+    found, seen = set(), 0
+
+    def close(name: str) -> None:
+        start, before = opened[name].pop()
+        if start is not None and seen > before:
+            found.add(start)
+
+    for token in tokens:
+        name = (token[3] or "").lower()
+        if not name or name in _VOID:
+            continue
+        if token[2]:
+            if opened[name]:
+                close(name)
+            continue
+        frame = _is_frame(name, token[4])
+        seen += name == wanted and not frame
+        opened[name].append((token.start() if frame and name not in _MAIN else None, seen))
+    for name, left in opened.items():
+        while left:
+            close(name)
+    return found
+
+
 def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     """The text blocks of a page in order: text, whether it is in an article or main element, and
-    whether it is in a part that markup sets apart from the text."""
+    whether it is in a part that markup sets apart from the text.
+
+    A part that holds the main element is never set apart. Nor is one that holds an article, if no
+    article lies elsewhere and those in such parts have more text than the rest of the page: teasers
+    in a sidebar stay out, and an article keeps its place whatever its surroundings are called."""
+    tokens = list(_TOKEN.finditer(page))
+    names = {(token[3] or "").lower() for token in tokens}
+    kept = _around(tokens, "main") if "main" in names else set()
+    lines = _lines(page, tokens, kept)
+    if "article" in names and not any(main and not frame for _, main, frame in lines):
+        if around := _around(tokens, "article"):
+            opened = _lines(page, tokens, kept | around)
+            inside = sum(len(text) for text, main, frame in opened if main and not frame)
+            if inside > sum(len(text) for text, _, frame in lines if not frame):
+                return opened
+    return lines
+
+
+def _lines(page: str, tokens: list[re.Match], kept: set[int]) -> list[tuple[str, bool, bool]]:
+    """The text blocks if the elements that begin at ``kept`` are not set apart."""
     out: list[tuple[str, bool, bool]] = []
     block: list[str] = []
     open_main, frame, nested, at = 0, "", 0, 0
@@ -60,11 +132,11 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             out.append((text, open_main > 0, bool(frame)))
         block.clear()
 
-    for token in _TOKEN.finditer(page):
+    for token in tokens:
         block.append(page[at : token.start()])
         at = token.end()
         name = (token[3] or "").lower()
-        if not name or name in _INLINE and not (token[4] and _PURPOSE.search(token[4])):
+        if not name or name in _INLINE and not (token[4] and _has_purpose(token[4])):
             if not frame or name != frame:
                 continue
         ends = bool(token[2])
@@ -76,11 +148,10 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                 if not nested:
                     close()
                     frame = ""
-        elif not ends and name not in _VOID and (name in _FRAME or _PURPOSE.search(token[4])):
-            if name not in _MAIN or "comment" in token[4].lower():
-                close()
-                frame, nested = name, 1
-                continue
+        elif not ends and token.start() not in kept and _is_frame(name, token[4]):
+            close()
+            frame, nested = name, 1
+            continue
         if name in _MAIN and not frame:
             open_main = max(open_main + (-1 if ends else 1), 0)
     block.append(page[at:])

@@ -22,6 +22,25 @@ def test_articles_without_their_frame(spark):
     assert got == {0: (want := "Head & shoulders One two three é Shared line"), 1: "Shared line", 2: want}
 
 
+def test_articles_stay_whatever_surrounds_them():
+    def text(page):
+        return pages.main_text(pages.page_lines(page), [])
+
+    story = "<article><p>A story of some length</p></article>"
+    for start in (
+        "<body class='home no-sidebar'>",
+        "<html class='search'><body id=header>",
+        "<body><div class='with-sidebar'>",
+        "<body><div class='search'><p>Find</p><div class=header>",
+        "<form id=aspnetForm>",
+    ):
+        assert text(start + story) == text(start + story.replace("article", "main")) == "A story of some length"
+    teaser = "<aside><article>Teaser</article></aside><div class='related-posts'><article>More</article></div>"
+    assert text(f"<p>A story of some length</p>{teaser}") == text(story + teaser) == "A story of some length"
+    comment = "<div id='comments'><article class='comment-body'>A comment longer than the story</article></div>"
+    assert text(f"<main>Story{comment}</main>") == text(f"<p>Story</p>{comment}") == "Story"
+
+
 def test_lines_shared_with_the_nearest_page_are_the_frame(spark):
     pages_ = [
         (f"http://a.b/{path}", f"<div>Menu {path[0]}</div><div>Text {path}</div><div>End</div>")
