@@ -14,6 +14,7 @@ from fleetlake.llm import (
     lines,
     pages,
     quality,
+    sentencepieces,
     simhash,
     substrings,
     tokencount,
@@ -52,6 +53,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encoded_documents(_table(spark, folder, "documents"), path)
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's piece ids and decoded text.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.encoded_documents(_table(spark, folder, "documents"), path)
+
+
 def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document.
 
