@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm import (
+    alignment,
     bpe,
     classes,
     decontaminate,
@@ -62,6 +63,16 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.encoded_documents(_table(spark, folder, "documents"), path)
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies fit together in every document.
+
+    The vocabularies are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that
+    TOKENIZER_DIR names.
+    """
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.aligned_documents(_table(spark, folder, "documents"), *paths)
+
+
 def document_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document.
 

@@ -13,7 +13,6 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,26 @@ _PART_CHARS = 1 << 18
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 
+def encode_in_parts(
+    texts: list[str], encode: Callable[[str], list[int]], boundary: re.Pattern | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and where those of each text begin.
+
+    Long texts are cut where ``boundary`` matches, a place that no token reaches across, so that lists
+    of ids stay short.
+    """
+    found, offsets = [np.zeros(0, np.int32)], [0]
+    for text in texts:
+        start, count = 0, 0
+        while start < len(text):
+            cut = boundary.search(text, start + _PART_CHARS) if boundary else None
+            stop = cut.start() if cut else len(text)
+            found.append(np.array(encode(text[start:stop] if cut or start else text), np.int32))
+            start, count = stop, count + len(found[-1])
+        offsets.append(offsets[-1] + count)
+    return np.concatenate(found), np.array(offsets)
+
+
 class CharacterMap:
     """The compiled character map of a model: a double-array trie of strings and their replacements.
 
@@ -185,22 +204,9 @@ class PieceModel:
         ends = np.concatenate([[0], np.cumsum(width)])
         return Rewritten(byte, ends[offsets], np.repeat(origin, width), end)
 
-    def _parts(self, text: str) -> Iterator[str]:
-        """The text in parts that are cut into pieces alike on their own, so that memory stays small."""
-        start = 0
-        while self.word_start and (cut := self.word_start.search(text, start + _PART_CHARS)):
-            yield text[start : cut.start()]
-            start = cut.start()
-        yield text[start:]
-
     def segment(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of rewritten texts, and where those of each text begin."""
-        found, count = [], []
-        for text in texts:
-            own = [self.segmenter.encode(part) for part in self._parts(text)]
-            count.append(sum(map(len, own)))
-            found.append(np.fromiter(chain.from_iterable(own), np.int32, count[-1]))
-        return np.concatenate([*found, np.zeros(0, np.int32)]), np.cumsum([0, *count])
+        return encode_in_parts(texts, self.segmenter.encode, self.word_start)
 
     def encode(self, column: pa.Array, ends: bool = True) -> tuple[np.ndarray, ...]:
         """Ids of all texts, where those of each text begin, and the span of bytes behind each id.
