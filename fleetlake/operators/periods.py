@@ -161,9 +161,11 @@ def orphan_deregisters(regs: DataFrame) -> DataFrame:
     )
 
 
-def next_deregister(regs: DataFrame) -> DataFrame:
+def next_deregister(regs: DataFrame, *kept: str) -> DataFrame:
     """For each register, the nearest strictly later deregister of its vehicle.
 
+    ``kept`` names further columns of the register.
+
     One window over the vehicle's registrations sorted newest first keeps the
     earliest deregister seen so far, so each row is read once.  Deregisters at
     the same instant sort after registers so they are never taken as later.
@@ -198,6 +200,7 @@ def next_deregister(regs: DataFrame) -> DataFrame:
             F.col("__next.u").alias("deregister_uid"),
             F.col("__next.t").alias("finish"),
             F.col("__next.b").alias("deregister_batch"),
+            *kept,
         )
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.jsonschema import VEHICLE_UPDATE_SCHEMA
+from fleetlake.operators import density, duty, fields, tracks
 from fleetlake.operators import metrics as M
 from fleetlake.operators import periods as P
 from fleetlake.operators import records as R
@@ -20,7 +21,7 @@ from fleetlake.operators import reports as RP
 from fleetlake.operators import trajectory as TR
 from fleetlake.operators.stops import vehicle_stops as _vehicle_stops
 from fleetlake.plans import lake as L
-from fleetlake.session import use_utc
+from fleetlake.session import checkpoint_root, use_utc
 from fleetlake.sources import tables as T
 
 
@@ -336,3 +337,32 @@ def gps_glitch_model(spark: SparkSession, folder: str) -> DataFrame:
     from fleetlake.operators.glitches import gps_glitch_model as model
 
     return model(T.vehicle_updates(_s(spark), folder))
+
+
+# --- duty, tracks and maps ---------------------------------------------------------------------
+
+def peak_vehicles_on_duty(spark: SparkSession, folder: str) -> DataFrame:
+    return duty.peak_vehicles_on_duty(T.registrations(_s(spark), folder))
+
+
+def vehicle_duty_timesheet(spark: SparkSession, folder: str) -> DataFrame:
+    spark = _s(spark)
+    return duty.vehicle_duty_timesheet(T.registrations(spark, folder), T.vehicle_updates(spark, folder))
+
+
+def vehicle_trips(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(_s(spark))
+    return tracks.vehicle_trips(T.vehicle_updates(spark, folder))
+
+
+def vehicle_positions_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return tracks.positions_by_minute(T.vehicle_updates(_s(spark), folder))
+
+
+def shareable_density_map(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(_s(spark))
+    return density.shareable_density_map(T.vehicle_updates(spark, folder))
+
+
+def event_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return fields.event_field_profile(T.bucket_objects(_s(spark), folder))
