@@ -187,15 +187,17 @@ def assign_row_ids(rows: DataFrame, offset: int, order: tuple[str, str] = ("lake
 
 
 def _uid_offset(existing: DataFrame, replaced: Column, n_new: int) -> int:
-    """Offset for new rows in place of the ``replaced`` ones: reuse their range if the new rows fit
-    into it, else continue after the largest id of the whole table."""
+    """Offset for new rows in place of the ``replaced`` ones: reuse their range if it has no gaps, in
+    which other rows may sit, and the new rows fit into it. Else continue after the largest id of the
+    whole table."""
     stats = existing.agg(
         F.max("uid").alias("m"),
         F.min(F.when(replaced, F.col("uid"))).alias("b_min"),
+        F.max(F.when(replaced, F.col("uid"))).alias("b_max"),
         F.count(F.when(replaced, F.lit(1))).alias("b_n"),
     ).first()
     m = stats["m"] or 0
-    if stats["b_n"] and n_new <= stats["b_n"]:
+    if stats["b_n"] and n_new <= stats["b_n"] == stats["b_max"] - stats["b_min"] + 1:
         return int(stats["b_min"]) - 1
     return int(m)
 
@@ -327,10 +329,13 @@ def append_updates(spark: SparkSession, wh: Warehouse, lake_path: str, date: str
     return wh.table("vehicle_update")
 
 
-def append_arrivals(wh: Warehouse, name: str, flat: DataFrame, batches: list[str]) -> None:
-    """Write one table's rows of many batches in place of the earlier rows of these batches."""
+def append_arrivals(
+    wh: Warehouse, name: str, flat: DataFrame, batches: list[str], order: tuple[str, str] = ("file_key", "record_pos")
+) -> None:
+    """Write one table's rows of many batches in place of the earlier rows of these batches, with ids
+    that grow in ``order``."""
     offset = _last_uid(wh.table(name), in_batches(F.col("correlation_id"), batches))
-    wh.overwrite_batches(name, assign_row_ids(flat, offset, ("file_key", "record_pos")))
+    wh.overwrite_batches(name, assign_row_ids(flat, offset, order))
 
 
 def store_all_derived_periods(wh: Warehouse, batches: list[str] | None = None) -> None:
