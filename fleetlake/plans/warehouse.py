@@ -137,19 +137,20 @@ class Warehouse:
         finally:
             conf.set(key, before)
 
-    def replace_metrics(self, merged: DataFrame) -> None:
-        """Rewrite the metrics table from ``merged`` through a staging folder."""
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Rewrite a whole table from ``rows``, which may be computed from it, through a staging folder."""
         staging = f"{self.root.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-        merged.select(*_columns("operating_period_metrics")).write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
+        rows.select(*_columns(name)).write.parquet(staging)
         view = f"__fleetlake_rows_{uuid.uuid4().hex}"
-        staged.createOrReplaceTempView(view)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self._catalog_name('operating_period_metrics')} SELECT * FROM {view}"
-        )
+        self.spark.read.schema(SCHEMAS[name]).parquet(staging).createOrReplaceTempView(view)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self._catalog_name(name)} SELECT * FROM {view}")
         self.spark.catalog.dropTempView(view)
         _remove_path(self.spark, staging)
 
+    def replace_metrics(self, merged: DataFrame) -> None:
+        """Rewrite the metrics table from ``merged``."""
+        self.replace_table("operating_period_metrics", merged)
+
     def seed(self, source_tables: dict[str, DataFrame]) -> None:
         """Load existing tables (e.g. an exported warehouse) into this warehouse, batch by batch."""
         self.ensure_tables()
