@@ -91,7 +91,7 @@ def test_dates_are_judged_oldest_first(spark):
     # Rows of the first date are replaced before the third comes; rows of a refused or unknown date stay.
     assert judge([("c", one)]) == ([one, three], [two])
     assert judge([("c", two)]) == ([one], [two, three])
-    assert judge([("a", None)]) == ([three], [one, two]) or judge([("a", None)]) == ([two], [one, three])
+    assert judge([("a", None)]) == ([three], [one, two])
 
 
 def test_stale_dates_replace_their_old_rows(spark):
