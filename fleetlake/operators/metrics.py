@@ -23,11 +23,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.calendar import calendar_age, elapsed_micros
 from fleetlake.functions.geodesy import fold_latitude, fold_longitude, with_geodesic_distance, with_sphere_distance
-from fleetlake.operators.periods import all_operating_periods, derive_operating_periods, in_batches
+from fleetlake.operators.periods import derive_operating_periods, derived_in_layout, fleet_periods, in_batches
 from fleetlake.functions.ids import pair_key
 from fleetlake.operators.trajectory import TRAJECTORY_KEY, with_hops
 
 EXACT = "decimal(38,9)"
+#: What identifies a derived period and says all else about it. The trajectory comes first, by which rows
+#: are spread already.
+PERIOD = (*TRAJECTORY_KEY, "register_uid", "deregister_uid", "start", "finish", "organization_id")
 
 
 def period_elapsed(periods: DataFrame) -> DataFrame:
@@ -40,27 +43,15 @@ def period_elapsed(periods: DataFrame) -> DataFrame:
 
 
 def _bound_markers(derived: DataFrame) -> DataFrame:
-    keyed = derived.select(
-        *TRAJECTORY_KEY,
-        pair_key(F.col("register_uid"), F.col("deregister_uid")).alias("period_key"),
-        "start",
-        "finish",
+    bounds = F.array(
+        F.struct(F.col("start").alias("t"), F.lit(0).alias("ord")),
+        F.struct(F.col("finish").alias("t"), F.lit(2).alias("ord")),
     )
-    return keyed.select(
-        *TRAJECTORY_KEY,
-        "period_key",
-        F.explode(
-            F.array(
-                F.struct(F.col("start").alias("t"), F.lit(0).alias("ord")),
-                F.struct(F.col("finish").alias("t"), F.lit(2).alias("ord")),
-            )
-        ).alias("m"),
-        (F.col("finish") >= F.col("start")).alias("ordered"),
-    ).select(*TRAJECTORY_KEY, "period_key", "m.t", "m.ord", "ordered")
+    return derived.select(*PERIOD, F.inline(bounds))
 
 
 def period_distances(derived: DataFrame, updates: DataFrame, *, distance: str = "ellipsoid") -> DataFrame:
-    """Per derived period: ``period_key, distance_travelled, n_hops, n_matched``.
+    """Every derived period in the common layout, with ``distance_travelled, n_hops, n_matched``.
 
     ``n_matched`` counts matching updates (including one whose hop is null) and
     ``n_hops`` the non-null hops among them.  ``distance`` selects the hop
@@ -68,25 +59,13 @@ def period_distances(derived: DataFrame, updates: DataFrame, *, distance: str =
     """
     pings = updates.select(
         *TRAJECTORY_KEY,
-        F.lit(None).cast("string").alias("period_key"),
         F.col("location_time").alias("t"),
         F.lit(1).alias("ord"),
-        F.lit(None).cast("boolean").alias("ordered"),
         "uid",
         fold_latitude(F.col("latitude").cast("double")).alias("lat"),
         fold_longitude(F.col("longitude").cast("double")).alias("lng"),
     )
-    markers = _bound_markers(derived).select(
-        *TRAJECTORY_KEY,
-        "period_key",
-        "t",
-        "ord",
-        "ordered",
-        F.lit(None).cast("bigint").alias("uid"),
-        F.lit(None).cast("double").alias("lat"),
-        F.lit(None).cast("double").alias("lng"),
-    )
-    rows = pings.unionByName(markers)
+    rows = pings.unionByName(_bound_markers(derived), allowMissingColumns=True)
     w = Window.partitionBy(*TRAJECTORY_KEY).orderBy("t", "ord", "uid")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,8 +86,7 @@ def period_distances(derived: DataFrame, updates: DataFrame, *, distance: str =
         }
     ).where(~is_ping)
     start_side = F.col("ord") == 0
-    per_period = summed.groupBy("period_key").agg(
-        F.first("ordered").alias("ordered"),
+    per_period = summed.groupBy(*PERIOD).agg(
         F.max(F.when(start_side, F.col("c_sum"))).alias("s_sum"),
         F.max(F.when(~start_side, F.col("c_sum"))).alias("f_sum"),
         F.max(F.when(start_side, F.col("c_hops"))).alias("s_hops"),
@@ -116,15 +94,17 @@ def period_distances(derived: DataFrame, updates: DataFrame, *, distance: str =
         F.max(F.when(start_side, F.col("c_pings"))).alias("s_pings"),
         F.max(F.when(~start_side, F.col("c_pings"))).alias("f_pings"),
     )
-    n_hops = F.when(F.col("ordered"), F.col("f_hops") - F.col("s_hops")).otherwise(F.lit(0))
-    n_matched = F.when(F.col("ordered"), F.col("f_pings") - F.col("s_pings")).otherwise(F.lit(0))
+    n_hops = F.col("f_hops") - F.col("s_hops")
+    n_matched = F.col("f_pings") - F.col("s_pings")
     dist = F.coalesce(F.col("f_sum"), F.lit(0).cast(EXACT)) - F.coalesce(F.col("s_sum"), F.lit(0).cast(EXACT))
-    return per_period.select(
-        "period_key",
-        F.when(n_hops > 0, dist.cast("double")).alias("distance_travelled"),
-        n_hops.cast("bigint").alias("n_hops"),
-        n_matched.cast("bigint").alias("n_matched"),
+    measured = per_period.withColumns(
+        {
+            "distance_travelled": F.when(n_hops > 0, dist.cast("double")),
+            "n_hops": n_hops.cast("bigint"),
+            "n_matched": n_matched.cast("bigint"),
+        }
     )
+    return derived_in_layout(measured, "distance_travelled", "n_hops", "n_matched")
 
 
 def period_metrics(
@@ -143,9 +123,9 @@ def period_metrics(
     """
     updates_in_scope = updates if batch is None else updates.where(in_batches(F.col("correlation_id"), batch))
     derived = derive_operating_periods(regs, batch)
-    dist = period_distances(derived, updates_in_scope)
-    every = all_operating_periods(periods, regs, batch, derived=derived)
-    out = every.join(dist, "period_key", "left").select(
+    measured = period_distances(derived, updates_in_scope)
+    fleet = periods if batch is None else periods.where(in_batches(F.col("correlation_id"), batch))
+    out = fleet_periods(fleet).unionByName(measured, allowMissingColumns=True).select(
         "period_key",
         F.col("operating_period_id").alias("operating_period"),
         "vehicle_id",
@@ -186,23 +166,12 @@ def pings_in_periods(regs: DataFrame, updates: DataFrame) -> DataFrame:
 
 def vehicle_operating_summary(regs: DataFrame, updates: DataFrame) -> DataFrame:
     """Per vehicle and batch: derived periods, total elapsed time and distance."""
-    derived = derive_operating_periods(regs)
-    dist = period_distances(derived, updates)
-    keyed = derived.select(
-        pair_key(F.col("register_uid"), F.col("deregister_uid")).alias("period_key"),
-        "vehicle_id",
-        "correlation_id",
-        elapsed_micros(F.col("start"), F.col("finish")).alias("elapsed_micros"),
-    )
-    return (
-        keyed.join(dist, "period_key", "left")
-        .groupBy("vehicle_id", "correlation_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_periods"),
-            F.sum("elapsed_micros").alias("total_elapsed_micros"),
-            F.sum("distance_travelled").alias("total_distance_m"),
-            F.count(F.when(F.col("distance_travelled").isNull(), F.lit(1))).alias("n_null_distance"),
-        )
+    measured = period_distances(derive_operating_periods(regs), updates)
+    return measured.groupBy("vehicle_id", "correlation_id").agg(
+        F.count(F.lit(1)).alias("n_periods"),
+        F.sum(elapsed_micros(F.col("start"), F.col("finish"))).alias("total_elapsed_micros"),
+        F.sum("distance_travelled").alias("total_distance_m"),
+        F.count(F.when(F.col("distance_travelled").isNull(), F.lit(1))).alias("n_null_distance"),
     )
 
 
@@ -220,9 +189,6 @@ def organization_period_summary(periods: DataFrame, regs: DataFrame, updates: Da
 
 def approx_period_distance_sphere(periods: DataFrame, regs: DataFrame, updates: DataFrame) -> DataFrame:
     """Per period: distance with spherical hops, for fast screening (within 0.6%)."""
-    derived = derive_operating_periods(regs)
-    dist = period_distances(derived, updates, distance="sphere")
-    every = all_operating_periods(periods, regs, derived=derived)
-    return every.join(dist, "period_key", "left").select(
-        "period_key", F.col("distance_travelled").alias("approx_distance_m")
-    )
+    measured = period_distances(derive_operating_periods(regs), updates, distance="sphere")
+    every = fleet_periods(periods).unionByName(measured, allowMissingColumns=True)
+    return every.select("period_key", F.col("distance_travelled").alias("approx_distance_m"))

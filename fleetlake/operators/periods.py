@@ -105,20 +105,22 @@ def fleet_periods(periods: DataFrame) -> DataFrame:
     )
 
 
-def derived_in_layout(derived: DataFrame) -> DataFrame:
+def derived_in_layout(derived: DataFrame, *kept: str) -> DataFrame:
+    """Derived periods in the common layout, followed by the columns ``kept``."""
     return derived.select(
         pair_key(F.col("register_uid"), F.col("deregister_uid")).alias("period_key"),
         F.lit("derived").alias("origin"),
-        "operating_period_id",
+        derived_period_id(F.col("register_uid"), F.col("deregister_uid")).alias("operating_period_id"),
         "vehicle_id",
         "start",
         "finish",
-        "event",
-        "event_time",
+        F.lit("create").alias("event"),
+        F.col("start").alias("event_time"),
         "organization_id",
         "correlation_id",
         "register_uid",
         "deregister_uid",
+        *kept,
     )
 
 
