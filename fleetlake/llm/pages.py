@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.text import map_texts, pieces
 
+#: Comments, hidden elements and tags. A quote delimits a value only right after the equals sign.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea)\b.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"|<(/?)([a-z][a-z0-9:-]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _INLINE = frozenset(

@@ -41,6 +41,11 @@ def test_articles_stay_whatever_surrounds_them():
     assert text(f"<main>Story{comment}</main>") == text(f"<p>Story</p>{comment}") == "Story"
 
 
+def test_quotes_inside_values_swallow_no_text():
+    page = "<p>One <a title=don't>two</a></p><p>that is three</p><p>it's four</p><p title = 'a > b' id=\"x>\">five"
+    assert pages.main_text(pages.page_lines(page), []) == "One two that is three it's four five"
+
+
 def test_lines_shared_with_the_nearest_page_are_the_frame(spark):
     pages_ = [
         (f"http://a.b/{path}", f"<div>Menu {path[0]}</div><div>Text {path}</div><div>End</div>")
