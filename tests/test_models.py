@@ -38,6 +38,16 @@ def test_douglas_peucker_line_and_corner():
     assert keep[5] and keep[0] and keep[-1]
 
 
+def test_douglas_peucker_of_many_lines():
+    steps = np.random.default_rng(1)
+    sizes = [1, 2, 3, 50, 200]
+    lines = [(np.arange(n) * 5.0, steps.normal(0, 15, n)) for n in sizes]
+    alone = [douglas_peucker(x, y, 10.0).tolist() for x, y in lines]
+    x, y = (np.concatenate(part) for part in zip(*lines))
+    together = douglas_peucker(x, y, 10.0, np.cumsum([0, *sizes[:-1]]))
+    assert together.tolist() == sum(alone, []) and sum(together) < sum(sizes)
+
+
 def _track(points):
     base = dt.datetime(2025, 5, 1, 8)
     return [
