@@ -4,24 +4,32 @@ Two vehicles meet when some update of each, in any batch, lie at most 60 s
 apart in location time and at most 50 m apart on the WGS84 ellipsoid.  Null
 island and out-of-range positions are ignored.
 
-Candidate pairs come from an equi-join on a (time bucket, grid cell) key:
-positions are placed in Earth-centred Cartesian coordinates on the ellipsoid,
-where the straight-line distance never exceeds the geodesic, so two points
-within 50 m share a 50 m cell or sit in adjacent ones.  One side is expanded to
-the 3 neighbouring time buckets and 27 neighbouring cells; the exact time and
-geodesic checks then keep true meetings.
+Vehicles at one place at one instant are linked to the least of them, which alone is compared with others.
+Positions are put into blocks of space and time, and into the next block too if they are as close to its
+border as a meeting allows, so every meeting lies within some block. Tasks go through many blocks at once
+in the order of time. Blocks with a single vehicle are left out.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geodesy import WGS84_A, WGS84_F, fold_latitude, fold_longitude, with_geodesic_distance
+from fleetlake.functions.geodesy import WGS84_A, WGS84_F, fold_latitude, fold_longitude
+from fleetlake.functions.geodesy_np import within_m
 from fleetlake.operators.components import connected_components
+from fleetlake.operators.trajectory import map_trajectories
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Blocks are this many times as long, in metres and seconds, as the limits of a meeting.
+BLOCK = 5
 E2 = WGS84_F * (2 - WGS84_F)
 
 
@@ -32,45 +40,64 @@ def _ecef(lat: F.Column, lng: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     return n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam), n * (1.0 - E2) * F.sin(phi)
 
 
+def near_pairs(block: np.ndarray, vehicle: np.ndarray, t: np.ndarray, lat: np.ndarray, lng: np.ndarray,
+               max_us: int, max_metres: float) -> np.ndarray:
+    """Distinct pairs of vehicle numbers that met, from rows sorted by block and time."""
+    pairs = np.empty((0, 2), np.int64)
+    row, step = np.arange(len(t)), 1
+    while True:
+        row = row[row + step < len(t)]
+        other = row + step
+        # Rows beyond the first one that is too late are too late as well.
+        row = row[(block[row] == block[other]) & (t[other] - t[row] <= max_us)]
+        if not row.size:
+            return pairs
+        other = row + step
+        # A degree of latitude is longer than 110 km everywhere.
+        likely = (vehicle[row] != vehicle[other]) & (np.abs(lat[row] - lat[other]) <= max_metres / 110_000)
+        a, b = row[likely], other[likely]
+        met = within_m(lat[a], lng[a], lat[b], lng[b], max_metres)
+        if met.any():
+            new = np.sort(np.stack([vehicle[a[met]], vehicle[b[met]]], axis=1), axis=1)
+            pairs = np.unique(np.concatenate([pairs, new]), axis=0)
+        step += 1
+
+
 def meetings(updates: DataFrame, max_seconds: int = 60, max_metres: float = 50.0) -> DataFrame:
-    """Distinct pairs ``(u, v)`` with u < v of vehicles that met."""
+    """Pairs ``(u, v)`` with u < v of vehicles that met, enough of them to join all that did."""
+    max_us = max_seconds * 1_000_000
     valid = updates.where(
         ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
         & (F.abs("latitude") <= 90)
         & (F.abs("longitude") <= 180)
     )
-    pts = valid.select(
+    spot = ("t", "lat", "lng")
+    points = valid.select(
         "vehicle_id",
         F.unix_micros("location_time").alias("t"),
         fold_latitude(F.col("latitude").cast("double")).alias("lat"),
         fold_longitude(F.col("longitude").cast("double")).alias("lng"),
-    ).distinct()
-    x, y, z = _ecef(F.col("lat"), F.col("lng"))
-    bucket_us = max_seconds * 1_000_000
-    keyed = pts.select(
-        "vehicle_id", "t", "lat", "lng",
-        F.floor(F.col("t") / bucket_us).alias("tb"),
-        F.floor(x / max_metres).alias("cx"), F.floor(y / max_metres).alias("cy"), F.floor(z / max_metres).alias("cz"),
-    )
-    offsets = F.array(*[F.lit(o) for o in (-1, 0, 1)])
-    probe = (
-        keyed.withColumn("dt", F.explode(offsets))
-        .withColumn("dx", F.explode(offsets))
-        .withColumn("dy", F.explode(offsets))
-        .withColumn("dz", F.explode(offsets))
-        .select(
-            F.col("vehicle_id").alias("u"), F.col("t").alias("tu"), F.col("lat").alias("lat_u"), F.col("lng").alias("lng_u"),
-            (F.col("tb") + F.col("dt")).alias("tb"), (F.col("cx") + F.col("dx")).alias("cx"),
-            (F.col("cy") + F.col("dy")).alias("cy"), (F.col("cz") + F.col("dz")).alias("cz"),
-        )
-    )
-    build = keyed.select(F.col("vehicle_id").alias("v"), F.col("t").alias("tv"), F.col("lat").alias("lat_v"),
-                         F.col("lng").alias("lng_v"), "tb", "cx", "cy", "cz")
-    cand = probe.join(build, ["tb", "cx", "cy", "cz"]).where(
-        (F.col("u") < F.col("v")) & (F.abs(F.col("tu") - F.col("tv")) <= bucket_us)
-    )
-    measured = with_geodesic_distance(cand, "lat_u", "lng_u", "lat_v", "lng_v", "d")
-    return measured.where(F.col("d") <= max_metres).select("u", "v").distinct()
+    ).withColumn("least", F.min("vehicle_id").over(Window.partitionBy(*spot)))
+    together = points.where("vehicle_id != least").select(F.col("least").alias("u"), F.col("vehicle_id").alias("v"))
+
+    sides = dict(zip(("x", "y", "z"), _ecef(F.col("lat"), F.col("lng"))))
+    blocks = points.where("vehicle_id = least").select("vehicle_id", *spot).distinct()
+    for name, (at, reach) in {**{n: (c, max_metres) for n, c in sides.items()}, "time": (F.col("t"), max_us)}.items():
+        own, following = (F.floor(c / (BLOCK * reach)) for c in (at, at + 1.001 * reach))
+        blocks = blocks.withColumn(name, F.explode(F.array_distinct(F.array(own, following))))
+    block = Window.partitionBy("x", "y", "z", "time")
+    several = F.min("vehicle_id").over(block) != F.max("vehicle_id").over(block)
+    shared = blocks.withColumn("several", several).where("several").drop("several")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        number, names = pd.factorize(rows["vehicle_id"])
+        columns = (rows[n].to_numpy() for n in spot)
+        pairs = near_pairs(np.cumsum(rows["place"].to_numpy() == 1), number, *columns, max_us, max_metres)
+        u, v = (names.to_numpy(dtype=object)[side] for side in pairs.T)
+        return pd.DataFrame({"u": np.where(u < v, u, v), "v": np.where(u < v, v, u)})
+
+    apart = map_trajectories(shared, block.orderBy("t"), compare, "u string, v string")
+    return together.unionByName(apart).distinct()
 
 
 def vehicle_encounter_groups(updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import decimal
 import numpy as np
 
 from fleetlake.functions.geodesy_np import fold_lat, fold_lng, vincenty_m
-from fleetlake.operators.encounters import vehicle_encounter_groups
+from fleetlake.operators.encounters import meetings, vehicle_encounter_groups
 from fleetlake.sources import tables as T
 
 SCHEMA = (
@@ -79,3 +79,14 @@ def test_matches_brute_force_on_tables(spark, sf0001):
     rows = [tuple(r) for r in upd.select(*[f.split(" ")[0] for f in SCHEMA.split(", ")]).collect()]
     got = {r["vehicle_id"]: (r["group_id"], r["group_size"]) for r in vehicle_encounter_groups(upd).collect()}
     assert got == brute_force(rows)
+
+
+def test_crowd_at_one_place(spark):
+    # Made up: 300 vehicles at one place and instant, and a chain of others that leads away from them.
+    crowd = [(f"a{i:03}", "52.500000", "13.400000", 0) for i in range(300)]
+    chain = [(f"b{i}", f"{52.5 + 0.0004 * i:.6f}", "13.400000", 50 * i) for i in range(1, 9)]
+    updates = spark.createDataFrame(_rows(crowd + chain + [("c", "52.500000", "13.401000", 0)]), SCHEMA)
+    groups = {r["vehicle_id"]: (r["group_id"], r["group_size"]) for r in vehicle_encounter_groups(updates).collect()}
+    assert groups == {v: ("a000", 308) for v, *_ in crowd + chain}
+    # The crowd is linked to one vehicle, not each to each.
+    assert meetings(updates).count() < 400
