@@ -32,16 +32,21 @@ SESSION_SCHEMA = "vehicle_id string, session_start timestamp, session_end timest
 
 
 def _replace_keys(spark: SparkSession, changed: DataFrame, table: str, keys: list[str], schema: str) -> None:
-    """Rewrite ``table`` with ``changed`` rows replacing the rows of their keys."""
+    """Rewrite ``table`` with ``changed`` rows replacing the rows of their keys.
+
+    ``changed`` is staged first, since each use of a micro-batch runs its stateful steps again.
+    """
+    staging = f"{table.rstrip('/')}__staging_{uuid.uuid4().hex}"
+    changed.write.parquet(f"{staging}/changed")
+    changed = spark.read.schema(schema).parquet(f"{staging}/changed")
     if _path_exists(spark, table):
         current = spark.read.schema(schema).parquet(table)
         kept = current.join(changed.select(*keys).distinct(), keys, "left_anti")
         merged = kept.unionByName(changed)
     else:
         merged = changed
-    staging = f"{table.rstrip('/')}__staging_{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(table)
+    merged.write.parquet(f"{staging}/merged")
+    spark.read.schema(schema).parquet(f"{staging}/merged").write.mode("overwrite").parquet(table)
     _remove_path(spark, staging)
 
 
