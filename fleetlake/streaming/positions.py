@@ -112,6 +112,15 @@ def merge_sessions(spans: list[tuple[int, int, int]], gap_us: int) -> list[tuple
     return [tuple(x) for x in out]
 
 
+def spans_of(rows: pd.DataFrame, gap_us: int) -> pd.DataFrame:
+    """Sessions ``s, e, n`` among the times ``t`` of some rows of each vehicle, to be merged with others."""
+    rows = rows.astype({"t": "int64"}).sort_values(["vehicle_id", "t"])
+    vehicle, t = rows["vehicle_id"], rows["t"]
+    span = ((vehicle != vehicle.shift()) | (t.diff() > gap_us)).cumsum()
+    spans = rows.groupby(span.to_numpy()).agg(s=("t", "min"), e=("t", "max"), n=("t", "size"))
+    return spans.assign(vehicle_id=vehicle.groupby(span.to_numpy()).head(1).to_numpy())[["vehicle_id", "s", "e", "n"]]
+
+
 def vehicle_sessions_stream(
     spark: SparkSession, updates: DataFrame, table: str, checkpoint: str, *, gap_minutes: int = 30, available_now: bool = True
 ):
@@ -119,15 +128,21 @@ def vehicle_sessions_stream(
 
     State per vehicle is its list of sessions.  New rows are merged into it, so a
     late row that bridges two sessions joins them; the vehicle's whole session
-    list is emitted and replaces the vehicle's rows in the result table.
+    list is emitted and replaces the vehicle's rows in the result table.  Rows are
+    merged where they are read first, so a vehicle with a large part of all rows
+    sends few of them to its one task.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     micros = updates.select("vehicle_id", F.unix_micros("location_time").alias("t"))
 
+    def merge_early(frames):
+        for pdf in frames:
+            yield spans_of(pdf, gap_us)
+
     def per_vehicle(key, frames, state):
         spans = [tuple(x) for x in state.get[0]] if state.exists else []
         for pdf in frames:
-            spans.extend((int(t), int(t), 1) for t in pdf["t"])
+            spans.extend(zip(pdf["s"].tolist(), pdf["e"].tolist(), pdf["n"].tolist()))
         merged = merge_sessions(spans, gap_us)
         state.update(([list(s) for s in merged],))
         yield pd.DataFrame(
@@ -139,7 +154,8 @@ def vehicle_sessions_stream(
             }
         )
 
-    sessions = micros.groupBy("vehicle_id").applyInPandasWithState(
+    spans = micros.mapInPandas(merge_early, "vehicle_id string, s bigint, e bigint, n bigint")
+    sessions = spans.groupBy("vehicle_id").applyInPandasWithState(
         per_vehicle,
         outputStructType="vehicle_id string, s bigint, e bigint, n_updates bigint",
         stateStructType="spans array<array<bigint>>",
