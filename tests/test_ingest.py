@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import daily as D
 from fleetlake.plans import warehouse as W
+from fleetlake.plans.lake import merge_into_lake
 from fleetlake.session import fresh_workspace
 from fleetlake.sources.bucket import stream_object_table
 from fleetlake.streaming import ingest
@@ -69,3 +70,20 @@ def test_arriving_dates_reach_the_warehouse_once(spark, monkeypatch):
     assert [(str(row.load_date), row.status) for row in loads] == [(one, "success"), (one, "success"), (two, "refused")]
     reasons = spark.read.parquet(f"{D.reports_path(folder)}/refusals").collect()
     assert [(str(row.load_date), row.reason) for row in reasons] == [(two, f"fleet period id already loaded for {one}")]
+
+
+def test_a_merge_of_many_dates_takes_no_more_jobs(spark):
+    def jobs_of_a_second_merge(n_dates):
+        lake = fresh_workspace(spark, "lake")
+        days = [f"2025-05-{day:02}" for day in range(1, n_dates + 1)]
+        rows = spark.createDataFrame([(d, f"{d}.json", f"{d}/{d}.json", f"{d}.json", 0, "{}", None) for d in days], "load_date string, file_name string, lake_key string, file_key string, record_pos int, record string, kind string")
+        rows = rows.withColumn("load_date", F.col("load_date").cast("date")).coalesce(1)
+        merge_into_lake(spark, rows, lake, days)
+        group = f"merge-{n_dates}"
+        spark.sparkContext.setJobGroup(group, group)
+        merge_into_lake(spark, rows, lake, days)
+        spark.sparkContext.setJobGroup("", "")
+        assert spark.read.parquet(lake).count() == n_dates
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_of_a_second_merge(12) <= jobs_of_a_second_merge(2) + 4
