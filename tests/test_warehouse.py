@@ -138,3 +138,11 @@ def test_empty_winner_arriving_later_removes_smaller_key(spark):
     # A smaller key arriving afterwards does not displace the empty winner.
     L.validate_and_promote_day(spark, _objects(spark, [("0/2019-06-01.json", _rec())]), lake, "2019-06-01")
     assert L.read_lake_day(spark, lake, "2019-06-01").count() == 0
+
+
+def test_periods_are_measured_before_metrics_are_merged(spark, capsys):
+    tables = [spark.createDataFrame([], W.SCHEMAS[n]) for n in reversed(W.SCHEMAS)]
+    W.merged_period_metrics(*tables, "b").explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan or "LocalTableScan" in plan
+    assert "Window" not in plan and "ATAN2" not in plan
