@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.ids import batch_id
+from fleetlake.operators import metrics
 from fleetlake.operators.metrics import period_distances, period_metrics, pings_in_periods
 from fleetlake.operators.periods import derive_operating_periods
 
@@ -143,3 +144,12 @@ def test_running_sums_equal_brute_force_matching(spark, sf001):
             assert d == pytest.approx(r["d"], rel=1e-9, abs=1e-6)
     matched = {r["period_key"] for r in slow}
     assert all(v[1] == 0 and v[0] is None for k, v in fast.items() if k not in matched)
+
+
+def test_tasks_that_measure_periods_grow_with_the_updates(golden, monkeypatch):
+    regs, upd, _ = golden
+    whole = sorted(period_distances(derive_operating_periods(regs), upd).collect())
+    monkeypatch.setattr(metrics, "PINGS_PER_TASK", 1)
+    spread = period_distances(derive_operating_periods(regs), upd)
+    assert spread.rdd.getNumPartitions() == upd.count() > regs.sparkSession.sparkContext.defaultParallelism
+    assert sorted(spread.collect()) == whole
