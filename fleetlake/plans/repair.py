@@ -34,10 +34,10 @@ def deduplicate_warehouse(warehouse: Warehouse) -> DataFrame:
     kept = []
     for name in EVENT_TABLES:
         events = distinct_events(warehouse.table(name)).checkpoint()
-        warehouse.replace_table(name, events)
+        warehouse.overwrite_table(name, events)
         kept.append(events.select(F.lit(name).alias("table_name"), "uid", "correlation_id", "n_copies", "n_batches"))
     declared = warehouse.table("operating_period").where("origin = 'event'").checkpoint()
-    warehouse.replace_table("operating_period", declared)
+    warehouse.overwrite_table("operating_period", declared)
     store_all_derived_periods(warehouse)
     warehouse.replace_metrics(period_metrics(declared, warehouse.table("vehicle_registration"), warehouse.table("vehicle_update")))
     return kept[0].unionByName(kept[1])

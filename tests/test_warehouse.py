@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.ids import batch_id
 from fleetlake.plans import daily as D
 from fleetlake.plans import lake as L
+from fleetlake.plans import repair
 from fleetlake.plans import warehouse as W
 
 ELAPSED = "struct<months:int,days:int,micros:bigint>"
@@ -146,3 +147,12 @@ def test_periods_are_measured_before_metrics_are_merged(spark, capsys):
     plan = capsys.readouterr().out
     assert "Join" in plan or "LocalTableScan" in plan
     assert "Window" not in plan and "ATAN2" not in plan
+
+
+def test_repaired_tables_are_written_once(spark, monkeypatch):
+    warehouse = W.Warehouse(spark, D.warehouse_path(tempfile.mkdtemp(prefix="ws-test-")))
+    warehouse.ensure_tables()
+    staged, replace = [], W.Warehouse.replace_table
+    monkeypatch.setattr(W.Warehouse, "replace_table", lambda self, name, rows: (staged.append(name), replace(self, name, rows)))
+    repair.deduplicate_warehouse(warehouse)
+    assert staged == ["operating_period_metrics"]
