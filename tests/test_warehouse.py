@@ -149,6 +149,22 @@ def test_periods_are_measured_before_metrics_are_merged(spark, capsys):
     assert "Window" not in plan and "ATAN2" not in plan
 
 
+def test_retry_tells_whether_other_batches_changed(spark, monkeypatch):
+    ws, other = tempfile.mkdtemp(prefix="ws-test-"), batch_id("other")
+    warehouse = W.Warehouse(spark, D.warehouse_path(ws))
+    runs = []
+
+    def run_day(*_):
+        row = (len(runs), "v1", "register", dt.datetime(2019, 6, 1), "org_0")
+        rows = spark.createDataFrame([row], W.SCHEMAS["vehicle_registration"].rpartition(",")[0])
+        warehouse.overwrite_partition("vehicle_registration", rows, {"correlation_id": other})
+        runs.append(row)
+
+    monkeypatch.setattr(D, "run_day", run_day)
+    done = {r.table_name: r.changed_other for r in D.retry_batch_same_run(spark, None, ws, "2019-06-01", "run-1").collect()}
+    assert [name for name, changed in done.items() if changed] == ["vehicle_registration"]
+
+
 def test_repaired_tables_are_written_once(spark, monkeypatch):
     warehouse = W.Warehouse(spark, D.warehouse_path(tempfile.mkdtemp(prefix="ws-test-")))
     warehouse.ensure_tables()
