@@ -72,3 +72,8 @@ def test_sphere_within_screening_tolerance(spark):
     df = with_sphere_distance(with_geodesic_distance(df, "a", "b", "c", "d", "m"), "a", "b", "c", "d", "s")
     for r in df.collect():
         assert abs(r["s"] - r["m"]) <= 0.006 * r["m"] + 1e-9
+
+
+def test_sessions_split_methods_too_long_to_compile(spark):
+    # HotSpot interprets methods of more than 8000 bytes; a geodesic generated as one is longer.
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
